@@ -127,3 +127,8 @@ SELECT b.unique_key,
   CASE WHEN s.n IS NULL THEN NULLIF(b.r[3], '') ELSE s.r[3] END AS closed_date,
   COALESCE(s.n, 0)::BIGINT AS update_count, s.last_ts AS last_update_ts
 FROM b LEFT JOIN s USING (unique_key)"""
+
+
+OPEN_BACKLOG_SQL = UNIQUE_UPDATES_SQL + """,
+l AS (SELECT unique_key, arg_max((status, agency), (update_ts, update_id)) AS r FROM u GROUP BY unique_key)
+SELECT r[2] AS agency, COUNT(*)::BIGINT AS open_requests FROM l WHERE r[1] <> 'Closed' GROUP BY ALL"""

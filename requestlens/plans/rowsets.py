@@ -22,14 +22,36 @@ from requestlens.operators import cleanse, geography
 from requestlens.sources import tables
 
 
+def calendar_rows_of(requests: DataFrame, postal: DataFrame) -> DataFrame:
+    """Calendar rows of any request frame, batch or streaming."""
+    rows = geography.assign_borough(requests, postal)
+    return cleanse.with_calendar_parts(cleanse.with_creation_day(rows))
+
+
+def hourly_rows_of(requests: DataFrame, postal: DataFrame) -> DataFrame:
+    """Hourly rows of any request frame, batch or streaming."""
+    rows = geography.assign_borough(requests, postal)
+    ts = F.col("created_ts")
+    return (
+        rows.withColumn("created_ts", cleanse.readable_timestamp(F.col("created_date")))
+        .filter(ts.isNotNull())
+        .withColumn("hour", F.hour(ts))
+        .withColumn("weekday", cleanse.weekday_name(ts))
+    )
+
+
+def response_rows_of(requests: DataFrame, postal: DataFrame) -> DataFrame:
+    """Response rows of any request frame, batch or streaming."""
+    return geography.assign_borough(cleanse.valid_responses(requests), postal)
+
+
 def calendar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Known postal code and a creation day, with year, month and weekday."""
     req = tables.service_requests(spark, tables_dir).select(
         "unique_key", "created_date", "agency", "agency_name", "complaint_type",
         "descriptor", "incident_zip",
     )
-    rows = geography.assign_borough(req, tables.postal_areas(spark, tables_dir))
-    return cleanse.with_calendar_parts(cleanse.with_creation_day(rows))
+    return calendar_rows_of(req, tables.postal_areas(spark, tables_dir))
 
 
 def hourly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,14 +59,7 @@ def hourly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = tables.service_requests(spark, tables_dir).select(
         "created_date", "complaint_type", "incident_zip"
     )
-    rows = geography.assign_borough(req, tables.postal_areas(spark, tables_dir))
-    ts = F.col("created_ts")
-    return (
-        rows.withColumn("created_ts", cleanse.readable_timestamp(F.col("created_date")))
-        .filter(ts.isNotNull())
-        .withColumn("hour", F.hour(ts))
-        .withColumn("weekday", cleanse.weekday_name(ts))
-    )
+    return hourly_rows_of(req, tables.postal_areas(spark, tables_dir))
 
 
 def workload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
