@@ -9,6 +9,7 @@ from requestlens.operators import cleanse, measures, views
 from requestlens.plans import rowsets
 from requestlens.session import run_folder
 from requestlens.sources import sinks, tables
+from requestlens.sources.count_store import CalendarCountStore
 
 
 def calendar_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,3 +351,20 @@ def approx_distinct_descriptors(spark: SparkSession, tables_dir: str) -> DataFra
 APPROX_DISTINCT_DESCRIPTORS_SQL = """
 SELECT complaint_type, COUNT(DISTINCT NULLIF(descriptor, ''))::DOUBLE AS distinct_descriptors
 FROM service_requests GROUP BY ALL"""
+
+
+def incremental_calendar_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the calendar count table by merging creation days in batches.
+
+    The first half-year of every year is merged first; then all rows are
+    submitted, so those days arrive a second time and are skipped. The final
+    table equals the one-shot count job.
+    """
+    store = CalendarCountStore(spark, run_folder(spark, "calendar_count_store"))
+    rows = rowsets.calendar_rows(spark, tables_dir)
+    store.merge(rows.filter(F.col("month") <= 6))
+    store.merge(rows)
+    return store.counts()
+
+
+INCREMENTAL_CALENDAR_COUNTS_SQL = CALENDAR_REQUEST_COUNTS_SQL
