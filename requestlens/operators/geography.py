@@ -49,9 +49,8 @@ def zip_dimension(spark: SparkSession, ranges: dict | None = None) -> DataFrame:
     ranges = ranges or BOROUGH_ZIP_RANGES
     rows = [(b, lo, hi) for b, spans in ranges.items() for lo, hi in spans]
     spans = spark.createDataFrame(rows, "borough string, lo int, hi int")
-    return spans.select(
-        F.explode(F.sequence("lo", "hi")).cast("string").alias("zip"), "borough"
-    )
+    codes = spans.select(F.explode(F.sequence("lo", "hi")).alias("code"), "borough")
+    return codes.select(F.col("code").cast("string").alias("zip"), "borough")
 
 
 def lookup(postal: DataFrame) -> DataFrame:

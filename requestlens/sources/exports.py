@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlens.functions.numbers import decimal_number, whole_number
+from requestlens.session import checkpoint_root
 
 # Lines per chunk for the quote-parity prefix.
 CHUNK_LINES = 8192
@@ -68,85 +69,127 @@ def _quote_parity(line: F.Column) -> F.Column:
     return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2
 
 
-def record_starts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
-    """Add ``record_line``: the line number of the record each line belongs to.
+def _chunk_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Lines clustered by ``(file_name, chunk)``, with the quote parity before each line.
 
-    A line starts a record when the number of quote characters before it in
-    its file is even. The parity before a line is the parity of earlier chunks
-    (a prefix over one row per chunk) plus the parity earlier in its chunk.
+    This is the only shuffle of the lines. Since the parity entering a chunk
+    is not known yet, the last record start so far is kept for both cases
+    (``start_if_even``: the chunk is entered outside quotes; ``start_if_odd``:
+    inside).
     """
-    keyed = lines.withColumn("chunk", F.floor((F.col("line_no") - 1) / chunk_lines)).withColumn(
-        "q", _quote_parity(F.col("line"))
-    )
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    keyed = keyed.withColumn("q_before", F.coalesce(F.sum("q").over(before), F.lit(0)))
-
-    per_chunk = keyed.groupBy("file_name", "chunk").agg(F.sum("q").alias("chunk_q"))
-    chunks_before = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(
-        Window.unboundedPreceding, -1
+    keyed = lines.withColumn("chunk", F.floor((F.col("line_no") - 1) / chunk_lines).cast("long"))
+    keyed = keyed.withColumn("q", _quote_parity(F.col("line"))).repartition("file_name", "chunk")
+    order = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    keyed = keyed.withColumn("qb", F.coalesce(F.sum("q").over(before), F.lit(0)) % 2)
+    return keyed.withColumn(
+        "start_if_even", F.max(F.when(F.col("qb") == 0, F.col("line_no"))).over(upto)
+    ).withColumn("start_if_odd", F.max(F.when(F.col("qb") == 1, F.col("line_no"))).over(upto))
+
+
+def _chunk_entries(chunked: DataFrame) -> DataFrame:
+    """Per chunk: the quote parity entering it, the record start carried into it,
+    the file's header line and the last record start inside it.
+
+    Computed over one row per chunk, with a window per file in chunk order.
+    """
+    per_chunk = chunked.groupBy("file_name", "chunk").agg(
+        (F.sum("q") % 2).alias("chunk_q"),
+        F.max(F.when(F.col("qb") == 0, F.col("line_no"))).alias("last_if_even"),
+        F.max(F.when(F.col("qb") == 1, F.col("line_no"))).alias("last_if_odd"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
     )
+    order = Window.partitionBy("file_name").orderBy("chunk")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     entry = per_chunk.withColumn(
-        "entry_q", F.coalesce(F.sum("chunk_q").over(chunks_before), F.lit(0))
-    ).drop("chunk_q")
-
-    with_start = keyed.join(entry, on=["file_name", "chunk"], how="inner").withColumn(
-        "starts", ((F.col("entry_q") + F.col("q_before")) % 2) == 0
-    )
-    start_line = F.when(F.col("starts"), F.col("line_no"))
-    with_start = with_start.withColumn(
-        "local_start", F.max(start_line).over(in_chunk.rowsBetween(Window.unboundedPreceding, 0))
+        "entry_q", F.coalesce(F.sum("chunk_q").over(before), F.lit(0)) % 2
+    ).withColumn(
+        "chunk_last_start",
+        F.when(F.col("entry_q") == 0, F.col("last_if_even")).otherwise(F.col("last_if_odd")),
     )
-    # A record that began in an earlier chunk: the last start of earlier chunks.
-    last_in_chunk = with_start.groupBy("file_name", "chunk").agg(
-        F.max(start_line).alias("chunk_last_start")
+    return entry.select(
+        "file_name",
+        "chunk",
+        "entry_q",
+        "chunk_last_start",
+        F.max("chunk_last_start").over(before).alias("carried_start"),
+        F.max("header_line").over(whole).alias("header"),
     )
-    carried = last_in_chunk.withColumn(
-        "carried_start", F.max("chunk_last_start").over(chunks_before)
-    ).drop("chunk_last_start")
-    return (
-        with_start.join(carried, on=["file_name", "chunk"], how="inner")
-        .withColumn("record_line", F.coalesce("local_start", "carried_start"))
-        .select("file_name", "line_no", "line", "starts", "record_line")
+
+
+def record_starts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
+    """Lines with ``starts`` and ``record_line``, the first line of their record.
+
+    A line starts a record when the quotes before it in its file balance. The
+    chunked lines are checkpointed once to the shared checkpoint folder: the
+    per-chunk table and the record assembly both read them, so the source is
+    scanned and shuffled once, and the checkpoint keeps the ``(file_name,
+    chunk)`` clustering for the steps after it.
+    """
+    checkpoint_root(lines.sparkSession)
+    chunked = _chunk_lines(lines, chunk_lines).checkpoint(eager=True)
+    entries = _chunk_entries(chunked)
+    joined = chunked.join(entries, on=["file_name", "chunk"], how="inner")
+    even = F.col("entry_q") == 0
+    return joined.select(
+        "file_name",
+        "chunk",
+        "line_no",
+        "line",
+        "header",
+        "chunk_last_start",
+        ((F.col("entry_q") + F.col("qb")) % 2 == 0).alias("starts"),
+        F.coalesce(
+            F.when(even, F.col("start_if_even")).otherwise(F.col("start_if_odd")),
+            F.col("carried_start"),
+        ).alias("record_line"),
     )
 
 
+def _join_lines(pieces: F.Column) -> F.Column:
+    return F.array_join(F.transform(F.array_sort(pieces), lambda x: x["line"]), "\n")
+
+
 def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """One row per record: ``file_name``, ``line_no`` of its first line, ``record`` text.
 
-    Blank lines and repeats of the file's header (line 1) that start a record
-    are skipped, as is the header itself. Single-line records, almost all of
-    them, pass through without a shuffle; only continuation lines are grouped.
+    Lines are grouped by record within their chunk, which needs no further
+    shuffle. Only a record that runs past the end of its chunk (at most one
+    per chunk) is completed by a join with its tail pieces. Blank lines and
+    repeats of the file's header that start a record are skipped, as is the
+    header itself.
     """
     marked = record_starts(lines, chunk_lines)
-    header = lines.filter(F.col("line_no") == 1).select(
-        "file_name", F.col("line").alias("header")
+    pieces = marked.groupBy("file_name", "chunk", "record_line").agg(
+        _join_lines(F.collect_list(F.struct("line_no", "line"))).alias("text"),
+        F.min("line_no").alias("first_line"),
+        F.first("header").alias("header"),
+        F.first("chunk_last_start").alias("chunk_last_start"),
     )
-    continued = marked.filter(~F.col("starts"))
-    cont_records = continued.groupBy("file_name", "record_line").agg(
-        F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("rest")
-    )
-    starts = marked.filter(F.col("starts")).select(
-        "file_name", F.col("line_no"), F.col("line").alias("first")
-    )
-    records = starts.join(
-        cont_records.withColumnRenamed("record_line", "line_no"),
-        on=["file_name", "line_no"],
-        how="left",
-    ).select(
-        "file_name",
-        "line_no",
-        F.when(F.col("rest").isNull(), F.col("first"))
-        .otherwise(
-            F.concat_ws("\n", F.col("first"), F.transform("rest", lambda x: x["line"]))
+    heads = pieces.filter(F.col("first_line") == F.col("record_line"))
+    tails = pieces.filter(F.col("first_line") != F.col("record_line"))
+    tail_text = tails.groupBy("file_name", "record_line").agg(
+        _join_lines(F.collect_list(F.struct(F.col("chunk").alias("line_no"), F.col("text").alias("line")))).alias(
+            "tail"
         )
-        .alias("record"),
     )
-    records = records.join(header, on="file_name", how="left")
-    keep = (F.col("line_no") > 1) & (F.col("record") != F.lit("")) & (
-        F.col("header").isNull() | (F.col("record") != F.col("header"))
+    open_end = F.col("record_line") == F.col("chunk_last_start")
+    completed = heads.filter(open_end).join(tail_text, on=["file_name", "record_line"], how="left")
+    completed = completed.withColumn(
+        "text",
+        F.when(F.col("tail").isNull(), F.col("text")).otherwise(F.concat_ws("\n", "text", "tail")),
+    ).drop("tail")
+    records = heads.filter(~open_end).unionByName(completed)
+    keep = (
+        (F.col("record_line") > 1)
+        & (F.col("text") != F.lit(""))
+        & (F.col("header").isNull() | (F.col("text") != F.col("header")))
+    )
+    return records.filter(keep).select(
+        "file_name", F.col("record_line").alias("line_no"), F.col("text").alias("record")
     )
-    return records.filter(keep).drop("header")
 
 
 def field_count(record: F.Column) -> F.Column:
