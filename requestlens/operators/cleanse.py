@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlens.functions.dates import (
-    creation_day,
     readable_timestamp,
     seconds_between,
     weekday_name,
+    with_parsed_dates,
 )
 from requestlens.functions.numbers import decimal_number
 
@@ -31,11 +31,18 @@ def is_missing(c) -> F.Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def with_timestamps(df: DataFrame) -> DataFrame:
-    """Add ``created_ts`` and ``closed_ts`` read on the 12-hour clock (NULL if unreadable)."""
-    return df.withColumn("created_ts", readable_timestamp(F.col("created_date"))).withColumn(
-        "closed_ts", readable_timestamp(F.col("closed_date"))
-    )
+def with_timestamps(df: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+    """Add ``created_ts`` and ``closed_ts`` read on the 12-hour clock (NULL if unreadable).
+
+    ``extra`` adds more timestamp columns the same way (new name -> text column).
+    """
+    cols = {"created_ts": "created_date", "closed_ts": "closed_date", **(extra or {})}
+    return with_parsed_dates(df, timestamps=cols)
+
+
+def with_created_ts(df: DataFrame) -> DataFrame:
+    """Add ``created_ts`` only."""
+    return with_parsed_dates(df, timestamps={"created_ts": "created_date"})
 
 
 def with_response_seconds(df: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def valid_responses(df: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEA
 
 def with_creation_day(df: DataFrame) -> DataFrame:
     """Add ``created_day`` (24-hour reading, marker ignored) and drop rows without one."""
-    return df.withColumn("created_day", creation_day(F.col("created_date"))).filter(
+    return with_parsed_dates(df, days={"created_day": "created_date"}).filter(
         F.col("created_day").isNotNull()
     )
 

@@ -252,7 +252,7 @@ SELECT *, (request_count / SUM(request_count) OVER (PARTITION BY complaint_type)
 def agency_workload_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each agency's share of the requests created in each year (readable creation time)."""
     req = tables.service_requests(spark, tables_dir).select("agency", "created_date")
-    rows = req.withColumn("created_ts", cleanse.readable_timestamp(F.col("created_date"))).filter(
+    rows = cleanse.with_created_ts(req).filter(
         F.col("created_ts").isNotNull()
     )
     counts = measures.count_rows(rows.withColumn("year", F.year("created_ts")), "year", "agency")

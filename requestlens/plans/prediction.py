@@ -203,9 +203,7 @@ def _open_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "unique_key", "created_date", "closed_date", "agency", "agency_name", "complaint_type",
         "descriptor", "incident_zip", "x_coordinate", "y_coordinate",
     )
-    typed = cleanse.with_coordinates(req).withColumn(
-        "created_ts", cleanse.readable_timestamp(F.col("created_date"))
-    )
+    typed = cleanse.with_created_ts(cleanse.with_coordinates(req))
     typed = geography.with_lookup_borough(typed, tables.postal_areas(spark, tables_dir))
     ok = (
         cleanse.is_missing("closed_date")

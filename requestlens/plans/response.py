@@ -204,9 +204,7 @@ def overdue_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = tables.service_requests(spark, tables_dir).select(
         "agency", "created_date", "closed_date", "due_date"
     )
-    typed = cleanse.with_timestamps(req).withColumn(
-        "due_ts", cleanse.readable_timestamp(F.col("due_date"))
-    )
+    typed = cleanse.with_timestamps(req, extra={"due_ts": "due_date"})
     rows = typed.filter(
         F.col("created_ts").isNotNull()
         & F.col("due_ts").isNotNull()

@@ -33,7 +33,7 @@ def hourly_rows_of(requests: DataFrame, postal: DataFrame) -> DataFrame:
     rows = geography.assign_borough(requests, postal)
     ts = F.col("created_ts")
     return (
-        rows.withColumn("created_ts", cleanse.readable_timestamp(F.col("created_date")))
+        cleanse.with_created_ts(rows)
         .filter(ts.isNotNull())
         .withColumn("hour", F.hour(ts))
         .withColumn("weekday", cleanse.weekday_name(ts))
