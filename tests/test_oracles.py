@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, duck
-from requestlens.plans import counts, feed, prediction, quality, response, stats
+from requestlens.plans import backlog, counts, feed, prediction, quality, response, stats
 
 PAIRS = [
     (response.agency_response_times, response.AGENCY_RESPONSE_TIMES_SQL),
@@ -15,6 +15,7 @@ PAIRS = [
     (response.agency_monthly_response_trend, response.AGENCY_MONTHLY_RESPONSE_TREND_SQL),
     (response.response_time_histogram, response.RESPONSE_TIME_HISTOGRAM_SQL),
     (response.overdue_closures, response.OVERDUE_CLOSURES_SQL),
+    (backlog.open_backlog_month_end, backlog.OPEN_BACKLOG_MONTH_END_SQL),
     (counts.calendar_request_counts, counts.CALENDAR_REQUEST_COUNTS_SQL),
     (counts.hourly_request_counts, counts.HOURLY_REQUEST_COUNTS_SQL),
     (counts.requests_in_borough, counts.REQUESTS_IN_BOROUGH_SQL),
