@@ -33,15 +33,25 @@ BOROUGH_ZIP_RANGES = {
 }
 
 
+_checked_sources: dict[tuple, bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so the planner falls back to a shuffle join.
+    unhinted, so the planner falls back to a shuffle join. For a frame read
+    from files, the answer is kept per set of input files (new data arrives
+    as new files), so repeated queries over the same lookup check it once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    files = tuple(sorted(df.inputFiles()))
+    key = (files, max_rows, df.schema.simpleString()) if files else None
+    small = _checked_sources.get(key) if key else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key:
+            _checked_sources[key] = small
+    return F.broadcast(df) if small else df
 
 
 def zip_dimension(spark: SparkSession, ranges: dict | None = None) -> DataFrame:

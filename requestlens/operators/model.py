@@ -48,19 +48,31 @@ def category_frequencies(examples: DataFrame, cols: list[str] = CATEGORICAL) ->
     return freq.withColumn("category_index", (F.row_number().over(order) - 1).cast("int"))
 
 
-def category_encoder(index_map: DataFrame, cols: list[str] = CATEGORICAL) -> PipelineModel:
-    """Indexer and assembler as one ``PipelineModel`` built from a frequency map.
+def category_labels(index_map: DataFrame) -> dict[str, list[str]]:
+    """Each feature's values in index order.
 
     Labels travel to the driver once, as ``StringIndexer.fit`` would send them:
-    one list of distinct values per feature. Rows whose values were never seen
-    (or are NULL) are skipped when the model is applied.
+    one list of distinct values per feature, bounded by the category counts.
     """
     grouped = (
         index_map.groupBy("feature")
         .agg(F.sort_array(F.collect_list(F.struct("category_index", "value"))).alias("labels"))
         .collect()
     )
-    by_feature = {r["feature"]: [x["value"] for x in r["labels"]] for r in grouped}
+    return {r["feature"]: [x["value"] for x in r["labels"]] for r in grouped}
+
+
+def category_encoder(
+    index_map: DataFrame | None = None,
+    cols: list[str] = CATEGORICAL,
+    labels: dict[str, list[str]] | None = None,
+) -> PipelineModel:
+    """Indexer and assembler as one ``PipelineModel`` built from a frequency map.
+
+    Rows whose values were never seen (or are NULL) are skipped when the
+    model is applied.
+    """
+    by_feature = labels if labels is not None else category_labels(index_map)
     indexer = StringIndexerModel.from_arrays_of_labels(
         [by_feature.get(c, []) for c in cols],
         inputCols=cols,

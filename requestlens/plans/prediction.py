@@ -75,10 +75,11 @@ class ResponseModelData:
     """Encoded examples with their split, persisted once for every fit that uses them."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        rows = response_feature_rows(spark, tables_dir)
-        self.index_map = ml.category_frequencies(rows).persist()
-        self.encoder = ml.category_encoder(self.index_map)
-        self.max_bins = max(ml.MIN_BINS, ml.largest_category(self.index_map))
+        rows = response_feature_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+        self.index_map = ml.category_frequencies(rows)
+        labels = ml.category_labels(self.index_map)
+        self.encoder = ml.category_encoder(labels=labels)
+        self.max_bins = max([ml.MIN_BINS] + [len(v) for v in labels.values()])
         encoded = self.encoder.transform(rows).select(
             "unique_key",
             F.col("response_seconds").cast("double").alias("label"),
@@ -91,6 +92,7 @@ class ResponseModelData:
         counts = {r["split"]: r["count"] for r in self.examples.groupBy("split").count().collect()}
         self.train_rows = counts.get("train", 0)
         self.test_rows = counts.get("test", 0)
+        rows.unpersist()
 
     def forest(self, num_trees: int = 3, max_depth: int = 10, rows: int | None = None):
         """The forest for these examples; the leaf floor follows the rows it will see."""
@@ -99,7 +101,6 @@ class ResponseModelData:
 
     def release(self) -> None:
         self.examples.unpersist()
-        self.index_map.unpersist()
 
 
 FOREST_SCHEMA = T.StructType(

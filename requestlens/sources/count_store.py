@@ -7,19 +7,20 @@ exactly one month, a merge rewrites only the months it touches, and it
 replaces a month's counts and its record of merged days in one partition
 overwrite; a day that is submitted again is found in that record and skipped.
 
-The merged result is checkpointed to the session's checkpoint folder before
-it is written, which cuts its lineage from the partitions being replaced.
+The merged months are first written to a staging folder inside the store
+(hidden from readers by its leading underscore), which cuts their lineage from
+the partitions being replaced; the store removes that folder afterwards.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.operators.geography import broadcast_if_small
 from requestlens.operators.views import CALENDAR_KEYS
-from requestlens.session import checkpoint_root
-from requestlens.sources.versioned import list_names
+from requestlens.sources.versioned import list_names, remove
 
 PARTITIONS = ["year", "month"]
 GROUP_KEYS = [k for k in CALENDAR_KEYS if k not in PARTITIONS]
@@ -54,9 +55,12 @@ class CalendarCountStore:
         Returns the number of months rewritten; 0 when every day was merged already.
         """
         stored = self._stored()
+        # Merged days and touched months are calendar sets: at most 366 days and
+        # 12 months per year of data, whatever the number of requests, so they
+        # are broadcast without a runtime check.
         if stored is not None:
             done = stored.filter(F.col("kind") == "day").select(F.col("day").alias("created_day"))
-            rows = rows.join(broadcast_if_small(done), on="created_day", how="left_anti")
+            rows = rows.join(F.broadcast(done), on="created_day", how="left_anti")
         counts = rows.groupBy(*CALENDAR_KEYS).agg(F.count(F.lit(1)).alias("request_count"))
         counts = counts.select(
             F.lit("count").alias("kind"), F.lit(None).cast("date").alias("day"), *CALENDAR_KEYS, "request_count"
@@ -72,23 +76,25 @@ class CalendarCountStore:
         fresh = counts.unionByName(day_rows)
         if stored is not None:
             touched = days.select(*PARTITIONS).distinct()
-            old = stored.join(broadcast_if_small(touched), on=PARTITIONS, how="left_semi")
+            old = stored.join(F.broadcast(touched), on=PARTITIONS, how="left_semi")
             fresh = fresh.unionByName(old.select(*counts.columns))
         merged = fresh.groupBy("kind", "day", *CALENDAR_KEYS).agg(
             F.sum("request_count").cast("long").alias("request_count")
         )
-        checkpoint_root(self.spark)
-        merged = merged.checkpoint(eager=True)
-        months = merged.select(*PARTITIONS).distinct().count()
-        if months == 0:
-            return 0
-        (
-            merged.repartition(*PARTITIONS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*PARTITIONS)
-            .parquet(self.path)
-        )
+        # Stage the merged months as a table of their own: this cuts the plan's
+        # lineage from the partitions that the overwrite below replaces.
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        merged.repartition(*PARTITIONS).write.parquet(staging)
+        staged = self.spark.read.parquet(staging)
+        months = staged.select(*PARTITIONS).distinct().count()
+        if months:
+            (
+                staged.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(*PARTITIONS)
+                .parquet(self.path)
+            )
+        remove(self.spark, staging)
         return months
 
     def merge_day(self, rows: DataFrame, day) -> int:
