@@ -29,7 +29,7 @@ SEED = 42
 # Each leaf holds at least this share of the training rows. Times to close are
 # heavy-tailed (a few requests stay open for years), and small leaves learn
 # those few rows instead of the typical delay of a kind of request.
-MIN_LEAF_SHARE = 0.05
+MIN_LEAF_SHARE = 0.10
 
 
 def category_frequencies(examples: DataFrame, cols: list[str] = CATEGORICAL) -> DataFrame:
