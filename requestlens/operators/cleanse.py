@@ -87,3 +87,42 @@ def with_coordinates(df: DataFrame) -> DataFrame:
     return df.withColumn("x_coord", decimal_number(F.col("x_coordinate"))).withColumn(
         "y_coord", decimal_number(F.col("y_coordinate"))
     )
+
+
+def require_zip(df: DataFrame) -> DataFrame:
+    """Drop rows whose postal code is NULL or blank."""
+    return df.filter(~is_missing("incident_zip"))
+
+
+def require_dates(df: DataFrame) -> DataFrame:
+    """Keep rows that have both a creation and a closing date text."""
+    return df.filter(~is_missing("created_date") & ~is_missing("closed_date"))
+
+
+def positive_response(df: DataFrame) -> DataFrame:
+    """Keep rows whose ``response_seconds`` is above zero (no upper cap)."""
+    return df.filter(F.col("response_seconds") > 0)
+
+
+def drop_incomplete(df: DataFrame, categoricals: list[str], blank: str = "keep") -> DataFrame:
+    """Drop model rows holding a NULL.
+
+    With ``blank="keep"`` a missing category becomes '' and stays a value of
+    its own, so only unreadable numbers drop a row; ``blank="drop"`` also drops
+    rows with a blank or missing category.
+    """
+    if blank == "drop":
+        cond = None
+        for c in categoricals:
+            ok = ~is_missing(c)
+            cond = ok if cond is None else cond & ok
+        return df.filter(cond).dropna(how="any")
+    return df.fillna("", subset=categoricals).dropna(how="any")
+
+
+def bind_columns(df: DataFrame, positions: dict[str, int]) -> DataFrame:
+    """Name columns by position, whatever the source header says; '' becomes NULL."""
+    cols = df.columns
+    return df.select(
+        *[F.nullif(F.col(cols[i]), F.lit("")).alias(name) for name, i in positions.items()]
+    )

@@ -149,3 +149,34 @@ def test_errors(model, train: DataFrame, test: DataFrame) -> tuple[float, float]
 
 def mse_evaluator() -> RegressionEvaluator:
     return RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mse")
+
+
+def train_test_split(
+    df: DataFrame, weights=(0.7, 0.3), seed: int = SEED, key: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows about ``weights``; by the key's MD5 when ``key`` is given.
+
+    The keyed split is repeatable regardless of partitioning and keeps copies
+    of a request together; ``randomSplit`` is seeded but depends on partitioning.
+    """
+    if key is None:
+        train, test = df.randomSplit(list(weights), seed)
+        return train, test
+    share = weights[0] / sum(weights)
+    threshold = format(min(int(share * 0x10000), 0xFFFF), "04x")
+    split = keyed_split(key, threshold)
+    return df.filter(split == "train"), df.filter(split == "test")
+
+
+def mean_squared_error(scored: DataFrame) -> DataFrame:
+    """One row: ``mse``, the mean of ``(label - prediction)^2``."""
+    return scored.agg(squared_error(scored).alias("mse"))
+
+
+def tree_count_sweep(train: DataFrame, test: DataFrame, num_trees=(3, 7, 16), **forest_args) -> DataFrame:
+    """Test MSE for each forest size on one split, as rows ``(num_trees, mse)``."""
+    rows = []
+    for n in num_trees:
+        model = forest(n, **forest_args).fit(train)
+        rows.append((int(n), test_errors(model, train, test)[0]))
+    return train.sparkSession.createDataFrame(rows, "num_trees int, mse double")
