@@ -47,7 +47,9 @@ FROM ro JOIN lst USING (unique_key) JOIN fc USING (unique_key)"""
 def orphan_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed events naming requests absent from the export."""
     u = ops.unique_updates(tables.request_updates(spark, tables_dir))
-    keys = tables.service_requests(spark, tables_dir).select("unique_key")
+    # Distinct keys: a request with many export rows shrinks to one row on
+    # every task before the anti join's shuffle.
+    keys = tables.service_requests(spark, tables_dir).select("unique_key").distinct()
     return (
         u.join(keys, on="unique_key", how="left_anti")
         .groupBy("unique_key")

@@ -84,7 +84,7 @@ class CalendarCountStore:
         # Stage the merged months as a table of their own: this cuts the plan's
         # lineage from the partitions that the overwrite below replaces.
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        merged.repartition(*PARTITIONS).write.parquet(staging)
+        merged.hint("rebalance", *PARTITIONS).write.parquet(staging)
         staged = self.spark.read.parquet(staging)
         months = staged.select(*PARTITIONS).distinct().count()
         if months:
