@@ -145,6 +145,5 @@ def with_parsed_dates(
         else:
             value = F.make_date(c["y"], c["mo"], c["d"])
         values.append(F.when(valid, value).alias(out))
-    staged = _one_row(staged, values)
-    helpers = [c for c in staged.columns if c.startswith("__")]
-    return staged.drop(*helpers)
+    keep = [F.col(c) for c in df.columns]
+    return _one_row(staged, values).select(*keep, *[F.col(out) for out, _, _, _ in specs])

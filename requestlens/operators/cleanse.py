@@ -75,17 +75,16 @@ def with_creation_day(df: DataFrame) -> DataFrame:
 def with_calendar_parts(df: DataFrame, day_col: str = "created_day") -> DataFrame:
     """Add ``year``, ``month`` and full ``weekday`` name of a day column."""
     day = F.col(day_col)
-    return (
-        df.withColumn("year", F.year(day))
-        .withColumn("month", F.month(day))
-        .withColumn("weekday", weekday_name(day))
-    )
+    return df.withColumns({"year": F.year(day), "month": F.month(day), "weekday": weekday_name(day)})
 
 
 def with_coordinates(df: DataFrame) -> DataFrame:
     """Add ``x_coord`` and ``y_coord`` as doubles; non-numeric text becomes NULL."""
-    return df.withColumn("x_coord", decimal_number(F.col("x_coordinate"))).withColumn(
-        "y_coord", decimal_number(F.col("y_coordinate"))
+    return df.withColumns(
+        {
+            "x_coord": decimal_number(F.col("x_coordinate")),
+            "y_coord": decimal_number(F.col("y_coordinate")),
+        }
     )
 
 

@@ -35,8 +35,7 @@ def hourly_rows_of(requests: DataFrame, postal: DataFrame) -> DataFrame:
     return (
         cleanse.with_created_ts(rows)
         .filter(ts.isNotNull())
-        .withColumn("hour", F.hour(ts))
-        .withColumn("weekday", cleanse.weekday_name(ts))
+        .withColumns({"hour": F.hour(ts), "weekday": cleanse.weekday_name(ts)})
     )
 
 
