@@ -31,13 +31,25 @@ def is_missing(c) -> F.Column:
     return c.isNull() | (c == F.lit(""))
 
 
-def with_timestamps(df: DataFrame, extra: dict[str, str] | None = None) -> DataFrame:
+def with_timestamps(
+    df: DataFrame, extra: dict[str, str] | None = None, strict: bool = False
+) -> DataFrame:
     """Add ``created_ts`` and ``closed_ts`` read on the 12-hour clock (NULL if unreadable).
 
     ``extra`` adds more timestamp columns the same way (new name -> text column).
+    With ``strict=True`` a non-blank text that cannot be read fails the job
+    instead of becoming NULL.
     """
     cols = {"created_ts": "created_date", "closed_ts": "closed_date", **(extra or {})}
-    return with_parsed_dates(df, timestamps=cols)
+    typed = with_parsed_dates(df, timestamps=cols)
+    if not strict:
+        return typed
+    bad = None
+    for out, src in cols.items():
+        cond = ~is_missing(src) & F.col(out).isNull()
+        bad = cond if bad is None else bad | cond
+    check = F.when(bad, F.raise_error(F.lit("unreadable date text")).cast("boolean")).otherwise(F.lit(True))
+    return typed.filter(check)
 
 
 def with_created_ts(df: DataFrame) -> DataFrame:

@@ -50,3 +50,14 @@ def test_daylight_saving_gap_is_wall_clock(spark):
 def test_decimal_number(spark, text, value):
     df = spark.createDataFrame([(text,)], "s string")
     assert df.select(decimal_number(F.col("s")).alias("v")).first()["v"] == value
+
+
+def test_strict_reading_raises(spark):
+    from requestlens.operators.cleanse import with_timestamps
+
+    good = spark.createDataFrame([("01/02/2015 03:00:00 PM", "")], "created_date string, closed_date string")
+    assert with_timestamps(good, strict=True).count() == 1
+    bad = spark.createDataFrame([("02/30/2015 01:00:00 AM", None)], "created_date string, closed_date string")
+    assert with_timestamps(bad).first()["created_ts"] is None
+    with pytest.raises(Exception):
+        with_timestamps(bad, strict=True).collect()
