@@ -37,3 +37,14 @@ def share_of(df: DataFrame, part: str, keys: list[str], name: str = "share") ->
     return df.join(totals, on=keys, how="inner").withColumn(
         name, F.col(part) / F.col("_total")
     ).drop("_total")
+
+
+def bucket_label(value: F.Column, buckets: list) -> F.Column:
+    """Name of the first ``(name, bound)`` bucket with ``value < bound``; a ``None`` bound closes."""
+    expr = None
+    for name, bound in buckets:
+        if bound is None:
+            return F.lit(name) if expr is None else expr.otherwise(F.lit(name))
+        cond = value < F.lit(bound)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr

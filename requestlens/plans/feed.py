@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestlens.operators import measures
 from requestlens.operators import updates as ops
-from requestlens.plans.response import _bucket
 from requestlens.session import run_folder
 from requestlens.sources import tables
 from requestlens.sources.state_table import RequestStateTable
@@ -71,7 +71,7 @@ def update_lateness_distribution(spark: SparkSession, tables_dir: str) -> DataFr
     u = ops.unique_updates(tables.request_updates(spark, tables_dir))
     d = u.select(ops.delay_seconds(u).alias("delay"))
     return (
-        d.withColumn("bucket", _bucket(F.col("delay"), ops.LATENESS_BUCKETS))
+        d.withColumn("bucket", measures.bucket_label(F.col("delay"), ops.LATENESS_BUCKETS))
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("update_count"), F.max("delay").alias("max_delay_seconds"))
     )

@@ -150,22 +150,11 @@ RESPONSE_BUCKETS = [
 ]
 
 
-def _bucket(value: F.Column, buckets: list) -> F.Column:
-    expr = None
-    for name, bound in buckets:
-        if bound is None:
-            expr = expr.otherwise(F.lit(name)) if expr is not None else F.lit(name)
-        else:
-            cond = value < F.lit(bound)
-            expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr
-
-
 def response_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid responses (any postal code) per agency and fixed duration bucket."""
     rows = rowsets.workload_rows(spark, tables_dir)
     return measures.count_rows(
-        rows.withColumn("bucket", _bucket(F.col("response_seconds"), RESPONSE_BUCKETS)),
+        rows.withColumn("bucket", measures.bucket_label(F.col("response_seconds"), RESPONSE_BUCKETS)),
         "agency",
         "bucket",
     )
@@ -225,3 +214,21 @@ d AS (SELECT agency, closed_ts, """ + rowsets._duck_readable("due_date") + """ A
 SELECT agency, COUNT(*)::BIGINT AS with_due_rows, COUNT(*) FILTER (WHERE closed_ts > due_ts)::BIGINT AS overdue_rows,
        (COUNT(*) FILTER (WHERE closed_ts > due_ts) / COUNT(*))::DOUBLE AS overdue_share
 FROM d WHERE created_ts IS NOT NULL AND due_ts IS NOT NULL AND closed_ts > created_ts GROUP BY agency"""
+
+
+def channel_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean time to close and count per intake channel and agency.
+
+    Rows as for agency response times (known postal code, valid response);
+    a missing channel is its own group.
+    """
+    req = tables.service_requests(spark, tables_dir).select(
+        "created_date", "closed_date", "agency", "incident_zip", "open_data_channel_type"
+    )
+    rows = rowsets.response_rows_of(req, tables.postal_areas(spark, tables_dir))
+    return measures.mean_response(rows, "open_data_channel_type", "agency")
+
+
+CHANNEL_RESPONSE_TIMES_SQL = rowsets.RESPONSE_ROWS_SQL + """
+SELECT open_data_channel_type, agency, AVG(response_seconds)::DOUBLE AS avg_response_seconds,
+       COUNT(*)::BIGINT AS request_count FROM rsp GROUP BY ALL"""
