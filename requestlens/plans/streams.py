@@ -55,7 +55,7 @@ def stream_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
         _stream(spark, tables_dir, "request_updates"), f"{folder}/sink", f"{folder}/checkpoint"
     )
     q.awaitTermination()
-    return VersionedTable(spark, f"{folder}/sink/backlog").read()
+    return jobs.read_open_backlog(spark, f"{folder}/sink")
 
 
 def stream_request_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,0 +1,119 @@
+"""A keyed Parquet table updated by replacing rows, one hash bucket at a time.
+
+Rows are spread over ``buckets`` hash buckets of the key. Version ``n``
+rewrites only the buckets that hold changed keys, under ``data/v=<n>/``, and
+publishes a manifest that names, for every bucket, the version holding its
+current rows. Untouched buckets are never copied, so a small change to a large
+table costs the size of the buckets it touches, not of the table.
+
+Version ``n`` is always computed from the newest committed version below
+``n`` and is visible only once ``_commits/<n>`` exists, so a version that runs
+again after a failure (a replayed micro-batch) produces the same table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from requestlens.sources.versioned import list_names, touch
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(keys: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+
+    def versions(self) -> list[int]:
+        names = list_names(self.spark, f"{self.path}/_commits")
+        return sorted(int(n) for n in names if n.isdigit())
+
+    def latest_before(self, version: int) -> int | None:
+        older = [v for v in self.versions() if v < version]
+        return older[-1] if older else None
+
+    def _manifest(self, version: int) -> dict[int, int]:
+        rows = self.spark.read.parquet(f"{self.path}/manifest/v={version}").collect()
+        return {r["bucket"]: r["version"] for r in rows}
+
+    def _paths(self, manifest: dict[int, int], buckets=None) -> list[str]:
+        chosen = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
+        return [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(chosen.items())]
+
+    def read(self, version: int | None = None, buckets=None, schema=None) -> DataFrame | None:
+        """Rows of a committed version (the newest by default), optionally of some buckets."""
+        versions = self.versions()
+        if not versions:
+            return None
+        v = versions[-1] if version is None else version
+        paths = self._paths(self._manifest(v), buckets)
+        if not paths:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*paths)
+
+    def touched_buckets(self, changed: DataFrame) -> list[int]:
+        """The buckets holding ``changed`` keys (at most ``buckets`` numbers)."""
+        b = bucket_of(self.keys, self.buckets).alias("b")
+        return [r["b"] for r in changed.select(b).distinct().collect()]
+
+    def rows_for(self, changed: DataFrame, version: int) -> DataFrame | None:
+        """Rows of ``version`` whose keys appear in ``changed``, reading only their buckets."""
+        stored = self.read(version, buckets=self.touched_buckets(changed))
+        if stored is None:
+            return None
+        return stored.join(changed.select(*self.keys).distinct(), on=self.keys, how="left_semi")
+
+    def write_version(self, rows: DataFrame, version: int, prev_manifest: dict[int, int]) -> None:
+        """Write ``rows`` (the full content of the buckets they fall in) as ``version``."""
+        staged = rows.withColumn("bucket", bucket_of(self.keys, self.buckets))
+        touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
+        (
+            staged.repartition("bucket")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(f"{self.path}/data/v={version}")
+        )
+        manifest = dict(prev_manifest)
+        for b in touched:
+            manifest[b] = version
+        self.spark.createDataFrame(
+            sorted(manifest.items()), "bucket int, version int"
+        ).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/v={version}")
+        touch(self.spark, f"{self.path}/_commits/{version}")
+
+    def replace(self, changed: DataFrame, version: int, combine=None) -> None:
+        """Publish ``version``: current rows with ``changed`` rows replacing equal keys.
+
+        ``combine(previous_rows_of_changed_keys, changed)`` may compute the new
+        rows from the old ones (for example to add counts); by default the
+        changed rows are taken as they are. Only the touched buckets are read
+        and rewritten. ``changed`` is read more than once; callers persist it.
+        """
+        prev_version = self.latest_before(version)
+        if prev_version is None:
+            new_rows = combine(None, changed) if combine else changed
+            self.write_version(new_rows, version, {})
+            return
+        manifest = self._manifest(prev_version)
+        touched = self.touched_buckets(changed)
+        prev = self.read(prev_version, buckets=touched) if touched else None
+        if prev is None:
+            # Nothing stored in those buckets yet: an empty frame of the table's schema.
+            prev = self.read(prev_version).limit(0)
+        if combine is None:
+            prev = prev.select(*changed.columns)
+            updated = changed
+        else:
+            updated = combine(prev, changed)
+        kept = prev.join(changed.select(*self.keys), on=self.keys, how="left_anti")
+        new_rows = kept.unionByName(updated.select(*kept.columns))
+        self.write_version(new_rows, version, manifest)

@@ -1,15 +1,11 @@
-"""A request-state table on plain Parquet, updated by idempotent upserts.
-
-Layout under the table folder:
-
-* ``state/v=<n>``: the full state after version ``n``.
-* ``applied/version=<n>``: the update ids first applied by version ``n``.
-* ``_commits/<n>``: an empty marker written last; only marked versions count.
-
-Version ``n`` is always computed from the newest committed version below
-``n``, so replaying a version (after a failure, or a streaming micro-batch
-that runs again) rewrites the same result, and re-submitting updates already
-applied changes nothing because their ids are in ``applied``.
+"""A request-state table kept by idempotent upserts of the status-change feed.
+
+The state (status, agency, closing date, applied update count, last event)
+lives in a ``KeyedTable`` keyed by ``unique_key``: an upsert rewrites only the
+hash buckets of the requests it changes. Update ids applied by each version
+are logged under ``applied/version=<n>`` so that re-submitting updates already
+applied changes nothing. Version ``n`` is always computed from the newest
+committed version below ``n``, so replaying a version gives the same state.
 """
 
 from __future__ import annotations
@@ -18,28 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestlens.operators import updates as ops
-from requestlens.sources.versioned import list_names as _list_names
-from requestlens.sources.versioned import touch as _touch
-
-
+from requestlens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from requestlens.sources.versioned import list_names
 
 
 class RequestStateTable:
     """Current status, agency and closing date per request, kept by upserts."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.table = KeyedTable(spark, f"{self.path}/state", ["unique_key"], buckets)
 
     def versions(self) -> list[int]:
-        names = _list_names(self.spark, f"{self.path}/_commits")
-        return sorted(int(n) for n in names if n.isdigit())
-
-    def _state_path(self, version: int) -> str:
-        return f"{self.path}/state/v={version}"
-
-    def _commit(self, version: int) -> None:
-        _touch(self.spark, f"{self.path}/_commits/{version}")
+        return self.table.versions()
 
     def initialize(self, requests: DataFrame) -> None:
         """Version 0: the base state of each request key, with no updates applied."""
@@ -51,60 +39,65 @@ class RequestStateTable:
             F.lit(None).cast("timestamp").alias("last_update_ts"),
             F.lit(None).cast("long").alias("last_update_id"),
         )
-        state.write.mode("overwrite").parquet(self._state_path(0))
-        self._commit(0)
+        self.table.write_version(state, 0, {})
 
     def read(self, version: int | None = None) -> DataFrame:
-        versions = self.versions()
-        if not versions:
+        state = self.table.read(version)
+        if state is None:
             raise ValueError(f"no committed version in {self.path}")
-        v = versions[-1] if version is None else version
-        return self.spark.read.parquet(self._state_path(v))
+        return state
 
     def current(self) -> DataFrame:
         """The newest committed state, in the published columns."""
         return self.read().select(*ops.STATE_COLUMNS)
 
     def _applied_before(self, version: int) -> DataFrame | None:
-        if not _list_names(self.spark, f"{self.path}/applied"):
+        if not list_names(self.spark, f"{self.path}/applied"):
             return None
         applied = self.spark.read.parquet(f"{self.path}/applied")
         return applied.filter(F.col("version") < version).select("update_id")
 
-    def upsert(self, updates: DataFrame, version: int) -> None:
-        """Apply a batch of updates as version ``version`` (> 0), idempotently."""
-        base_versions = [v for v in self.versions() if v < version]
-        if not base_versions:
+    def upsert(self, updates: DataFrame, version: int, skip_applied: bool = True) -> None:
+        """Apply a batch of updates as version ``version`` (> 0), idempotently.
+
+        ``skip_applied`` drops update ids that earlier versions applied; a
+        stream that already de-duplicates ids in its own state can turn it off
+        and avoid reading the log.
+        """
+        if self.table.latest_before(version) is None:
             raise ValueError("initialize the table before upserting")
-        prev = self.read(base_versions[-1])
         fresh = ops.unique_updates(updates).select(
             "update_id", "unique_key", "status", "agency", "closed_date", "update_ts"
         )
-        applied = self._applied_before(version)
-        if applied is not None:
-            fresh = fresh.join(applied, on="update_id", how="left_anti")
+        if skip_applied:
+            applied = self._applied_before(version)
+            if applied is not None:
+                fresh = fresh.join(applied, on="update_id", how="left_anti")
         fresh = fresh.persist()
         summary = fresh.groupBy("unique_key").agg(
             F.count(F.lit(1)).alias("n"),
             ops.last_event("status", "agency", "closed_date").alias("last"),
-        )
-        old_last = F.struct(F.col("last_update_ts").alias("ts"), F.col("last_update_id").alias("id"))
-        new_last = F.struct(F.col("last.ts").alias("ts"), F.col("last.id").alias("id"))
-        newer = F.col("last_update_ts").isNull() | (new_last > old_last)
-        touched = prev.join(summary, on="unique_key", how="inner").select(
-            "unique_key",
-            F.when(newer, F.col("last.status")).otherwise(F.col("status")).alias("status"),
-            F.when(newer, F.col("last.agency")).otherwise(F.col("agency")).alias("agency"),
-            F.when(newer, F.col("last.closed_date")).otherwise(F.col("closed_date")).alias("closed_date"),
-            (F.col("update_count") + F.col("n")).alias("update_count"),
-            F.when(newer, F.col("last.ts")).otherwise(F.col("last_update_ts")).alias("last_update_ts"),
-            F.when(newer, F.col("last.id")).otherwise(F.col("last_update_id")).alias("last_update_id"),
-        )
-        untouched = prev.join(summary.select("unique_key"), on="unique_key", how="left_anti")
-        state = untouched.unionByName(touched)
-        fresh.select("update_id", "unique_key").write.mode("overwrite").parquet(
-            f"{self.path}/applied/version={version}"
-        )
-        state.write.mode("overwrite").parquet(self._state_path(version))
+        ).persist()
+        if skip_applied:
+            fresh.select("update_id", "unique_key").write.mode("overwrite").parquet(
+                f"{self.path}/applied/version={version}"
+            )
+        self.table.replace(summary, version, combine=_apply_summary)
+        summary.unpersist()
         fresh.unpersist()
-        self._commit(version)
+
+
+def _apply_summary(prev: DataFrame | None, summary: DataFrame) -> DataFrame:
+    """New state rows of requests that have updates; keys absent from the state are ignored."""
+    old_last = F.struct(F.col("last_update_ts").alias("ts"), F.col("last_update_id").alias("id"))
+    new_last = F.struct(F.col("last.ts").alias("ts"), F.col("last.id").alias("id"))
+    newer = F.col("last_update_ts").isNull() | (new_last > old_last)
+    return prev.join(summary, on="unique_key", how="inner").select(
+        "unique_key",
+        F.when(newer, F.col("last.status")).otherwise(F.col("status")).alias("status"),
+        F.when(newer, F.col("last.agency")).otherwise(F.col("agency")).alias("agency"),
+        F.when(newer, F.col("last.closed_date")).otherwise(F.col("closed_date")).alias("closed_date"),
+        (F.col("update_count") + F.col("n")).alias("update_count"),
+        F.when(newer, F.col("last.ts")).otherwise(F.col("last_update_ts")).alias("last_update_ts"),
+        F.when(newer, F.col("last.id")).otherwise(F.col("last_update_id")).alias("last_update_id"),
+    )

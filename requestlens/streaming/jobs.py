@@ -21,6 +21,7 @@ from requestlens.operators import measures, views
 from requestlens.operators import updates as ops
 from requestlens.plans import rowsets
 from requestlens.sources import exports
+from requestlens.sources.keyed_table import KeyedTable
 from requestlens.sources.state_table import RequestStateTable
 from requestlens.sources.versioned import VersionedTable
 
@@ -99,12 +100,13 @@ def start_open_backlog(
 
     The streaming state holds one last event per request (a ``max`` over
     ``(update_ts, update_id)``), so late events apply in event order. Each
-    micro-batch merges the requests that changed into a per-request table and
-    republishes the per-agency counts from it.
+    micro-batch replaces the changed requests in a keyed per-request table,
+    which rewrites only their hash buckets, and moves the per-agency counts by
+    the difference between each changed request's old and new state.
     """
     spark = updates.sparkSession
-    requests_table = VersionedTable(spark, f"{sink}/requests")
-    backlog_table = VersionedTable(spark, f"{sink}/backlog")
+    requests_table = KeyedTable(spark, f"{sink}/requests", ["unique_key"])
+    counts_table = VersionedTable(spark, f"{sink}/counts")
     last = (
         updates.dropDuplicates(["update_id"])
         .groupBy("unique_key")
@@ -112,32 +114,50 @@ def start_open_backlog(
         .select("unique_key", F.col("last.status").alias("status"), F.col("last.agency").alias("agency"))
     )
 
+    def contribution(rows: DataFrame, sign: int) -> DataFrame:
+        is_open = F.col("status") != F.lit("Closed")
+        return rows.filter(is_open).groupBy("agency").agg((F.count(F.lit(1)) * sign).alias("d"))
+
     def merge(df: DataFrame, batch_id: int) -> None:
-        _replace_rows(requests_table, df, ["unique_key"], batch_id)
-        state = requests_table.read(batch_id)
-        backlog = (
-            state.filter(F.col("status") != F.lit("Closed"))
-            .groupBy("agency")
-            .agg(F.count(F.lit(1)).alias("open_requests"))
-        )
-        backlog_table.write(backlog, batch_id)
+        prev_version = requests_table.latest_before(batch_id)
+        deltas = contribution(df, 1)
+        if prev_version is not None:
+            old = requests_table.rows_for(df, prev_version)
+            if old is not None:
+                deltas = deltas.unionByName(contribution(old, -1))
+        prev_counts_version = counts_table.latest_before(batch_id)
+        if prev_counts_version is not None:
+            deltas = deltas.unionByName(
+                counts_table.read(prev_counts_version).select("agency", F.col("open_requests").alias("d"))
+            )
+        counts = deltas.groupBy("agency").agg(F.sum("d").cast("long").alias("open_requests"))
+        counts_table.write(counts, batch_id)
+        requests_table.replace(df, batch_id)
 
     return _start(last, "update", merge, checkpoint, available_now)
 
 
+def read_open_backlog(spark: SparkSession, sink: str) -> DataFrame:
+    """The published backlog: agencies with at least one open request."""
+    counts = VersionedTable(spark, f"{sink}/counts").read()
+    return counts.filter(F.col("open_requests") > 0)
+
+
 def start_request_upsert(
     updates: DataFrame, state: RequestStateTable, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Apply the change feed to a request-state table, one upsert per micro-batch.
 
-    Batch ``n`` becomes state version ``n + 1``; the table skips update ids it
-    already applied, so repeated deliveries and replayed batches change nothing.
+    Repeated deliveries are dropped by the stream's own de-duplication state
+    (partitioned by update id). Batch ``n`` becomes state version ``n + 1``,
+    computed from the newest committed version before it, so a replayed batch
+    changes nothing.
     """
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        state.upsert(df, version=batch_id + 1)
+        state.upsert(df, version=batch_id + 1, skip_applied=False)
 
-    return _start(updates, "append", upsert, checkpoint, available_now)
+    return _start(updates.dropDuplicates(["update_id"]), "append", upsert, checkpoint, available_now)
 
 
 def start_export_ingest(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from conftest import duck, spark_rows
 from requestlens.operators import measures, views
 from requestlens.plans import counts, feed, ingest, rowsets
 from requestlens.sources import tables
@@ -88,6 +88,14 @@ def test_feed_jobs_survive_restart(spark, sf01, work):
     )
     assert spark_rows(VersionedTable(spark, sink).read()) == spark_rows(feed.windowed_update_counts(upd))
 
+    backlog_sink = os.path.join(work, "backlog")
+    run_in_two_parts(
+        spark, upd, tables.REQUEST_UPDATES_SCHEMA, "received_ts",
+        lambda s: jobs.start_open_backlog(s, backlog_sink, os.path.join(work, "ck-backlog")), os.path.join(work, "c"),
+    )
+    want = duck(sf01).execute(feed.OPEN_BACKLOG_SQL).fetchall()
+    assert spark_rows(jobs.read_open_backlog(spark, backlog_sink)) == sorted(tuple(r) for r in want)
+
     state = RequestStateTable(spark, os.path.join(work, "state"))
     state.initialize(tables.service_requests(spark, sf01))
     run_in_two_parts(
