@@ -1,6 +1,8 @@
 """A keyed Parquet table updated by replacing rows, one hash bucket at a time.
 
-Rows are spread over ``buckets`` hash buckets of the key. Version ``n``
+Rows are spread over hash buckets of the key; their number is fixed when the
+table is first written (from the size of the files it is computed from, or
+its row count; 1 to ``MAX_BUCKETS``) and kept in every manifest. Version ``n``
 rewrites only the buckets that hold changed keys, under ``data/v=<n>/``, and
 publishes a manifest that names, for every bucket, the version holding its
 current rows. Untouched buckets are never copied, so a small change to a large
@@ -18,7 +20,18 @@ from pyspark.sql import functions as F
 
 from requestlens.sources.versioned import list_names, touch
 
-DEFAULT_BUCKETS = 64
+# Input bytes (or, without input files, rows) per bucket aimed at when a table
+# is first written, and the largest bucket count.
+BYTES_PER_BUCKET = 256 * 1024 * 1024
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
+
+def _file_size(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(p).getLen())
 
 
 def bucket_of(keys: list[str], buckets: int) -> F.Column:
@@ -26,7 +39,7 @@ def bucket_of(keys: list[str], buckets: int) -> F.Column:
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -42,8 +55,25 @@ class KeyedTable:
 
     def _manifest(self, version: int) -> dict[int, int]:
         rows = self.spark.read.parquet(f"{self.path}/manifest/v={version}").collect()
+        if rows:
+            self.buckets = rows[0]["buckets"]
         return {r["bucket"]: r["version"] for r in rows}
 
+    def _bucket_count(self, rows: DataFrame) -> int:
+        if self.buckets is None:
+            latest = self.versions()
+            if latest:
+                self._manifest(latest[-1])
+        if self.buckets is None:
+            files = rows.inputFiles()
+            if files:
+                size = sum(_file_size(self.spark, f) for f in files)
+                wanted = -(-size // BYTES_PER_BUCKET)
+            else:
+                wanted = -(-rows.count() // ROWS_PER_BUCKET)
+            self.buckets = int(min(MAX_BUCKETS, max(1, wanted)))
+        return self.buckets
+
     def _paths(self, manifest: dict[int, int], buckets=None) -> list[str]:
         chosen = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
         return [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(chosen.items())]
@@ -62,7 +92,7 @@ class KeyedTable:
 
     def touched_buckets(self, changed: DataFrame) -> list[int]:
         """The buckets holding ``changed`` keys (at most ``buckets`` numbers)."""
-        b = bucket_of(self.keys, self.buckets).alias("b")
+        b = bucket_of(self.keys, self._bucket_count(changed)).alias("b")
         return [r["b"] for r in changed.select(b).distinct().collect()]
 
     def rows_for(self, changed: DataFrame, version: int) -> DataFrame | None:
@@ -74,19 +104,17 @@ class KeyedTable:
 
     def write_version(self, rows: DataFrame, version: int, prev_manifest: dict[int, int]) -> None:
         """Write ``rows`` (the full content of the buckets they fall in) as ``version``."""
-        staged = rows.withColumn("bucket", bucket_of(self.keys, self.buckets))
-        touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
-        (
-            staged.repartition("bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(f"{self.path}/data/v={version}")
-        )
+        staged = rows.withColumn("bucket", bucket_of(self.keys, self._bucket_count(rows)))
+        out = f"{self.path}/data/v={version}"
+        staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
+        # The bucket folders written are the buckets this version replaces.
+        touched = [int(n.split("=", 1)[1]) for n in list_names(self.spark, out) if n.startswith("bucket=")]
         manifest = dict(prev_manifest)
         for b in touched:
             manifest[b] = version
         self.spark.createDataFrame(
-            sorted(manifest.items()), "bucket int, version int"
+            [(b, v, self.buckets) for b, v in sorted(manifest.items())],
+            "bucket int, version int, buckets int",
         ).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/manifest/v={version}")
         touch(self.spark, f"{self.path}/_commits/{version}")
 

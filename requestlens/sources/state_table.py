@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from requestlens.operators import updates as ops
-from requestlens.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable
+from requestlens.sources.keyed_table import KeyedTable
 from requestlens.sources.versioned import list_names
 
 
 class RequestStateTable:
     """Current status, agency and closing date per request, kept by upserts."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.table = KeyedTable(spark, f"{self.path}/state", ["unique_key"], buckets)

@@ -105,7 +105,10 @@ def start_open_backlog(
     the difference between each changed request's old and new state.
     """
     spark = updates.sparkSession
-    requests_table = KeyedTable(spark, f"{sink}/requests", ["unique_key"])
+    # A stream's first micro-batch says little about the table's final size, so
+    # the per-request table is bucketed like the cluster's shuffle parallelism.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    requests_table = KeyedTable(spark, f"{sink}/requests", ["unique_key"], buckets=buckets)
     counts_table = VersionedTable(spark, f"{sink}/counts")
     last = (
         updates.dropDuplicates(["update_id"])
