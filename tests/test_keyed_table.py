@@ -1,0 +1,36 @@
+"""The keyed table rewrites only the buckets holding changed keys."""
+
+import os
+
+from pyspark.sql import functions as F
+
+from requestlens.sources.keyed_table import KeyedTable, bucket_of
+
+
+def test_replace_rewrites_touched_buckets_only(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], buckets=4)
+    rows = spark.range(0, 200).select(F.col("id").alias("k"), F.lit(0).alias("v"))
+    table.write_version(rows, 0, {})
+    hot = rows.select("k", bucket_of(["k"], 4).alias("b")).filter("b = 2").select("k")
+    changed = hot.limit(5).withColumn("v", F.lit(1)).persist()
+    table.replace(changed, 1)
+    manifest = {r["bucket"]: r["version"] for r in spark.read.parquet(str(tmp_path / "t" / "manifest" / "v=1")).collect()}
+    assert manifest == {0: 0, 1: 0, 2: 1, 3: 0}
+    assert [n for n in os.listdir(tmp_path / "t" / "data" / "v=1") if n.startswith("bucket=")] == ["bucket=2"]
+    current = table.read()
+    assert current.count() == 200
+    assert current.filter("v = 1").count() == 5
+    assert table.read(0).filter("v = 1").count() == 0
+
+
+def test_replace_with_combine_adds_and_ignores_unknown_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"], buckets=2)
+    table.write_version(spark.createDataFrame([(1, 10), (2, 20)], "k long, n long"), 0, {})
+    delta = spark.createDataFrame([(2, 5), (3, 7)], "k long, d long")
+
+    def add(prev, changed):
+        return prev.join(changed, "k").select("k", (F.col("n") + F.col("d")).alias("n"))
+
+    table.replace(delta, 1, combine=add)
+    table.replace(delta, 1, combine=add)
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 10), (2, 25)]
