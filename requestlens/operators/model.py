@@ -85,10 +85,6 @@ def category_encoder(
     return PipelineModel(stages=[indexer, assembler])
 
 
-def largest_category(index_map: DataFrame) -> int:
-    return int(index_map.agg(F.max("category_index")).first()[0] or 0) + 1
-
-
 def keyed_split(key: str = "unique_key", threshold: str = "b333") -> F.Column:
     """'train' or 'test' from the first four hex digits of the MD5 of the key text.
 

@@ -210,7 +210,7 @@ def overdue_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 OVERDUE_CLOSURES_SQL = rowsets.TYPED_SQL + """,
-d AS (SELECT agency, closed_ts, """ + rowsets._duck_readable("due_date") + """ AS due_ts, created_ts FROM timed)
+d AS (SELECT agency, closed_ts, """ + rowsets.duck_readable("due_date") + """ AS due_ts, created_ts FROM timed)
 SELECT agency, COUNT(*)::BIGINT AS with_due_rows, COUNT(*) FILTER (WHERE closed_ts > due_ts)::BIGINT AS overdue_rows,
        (COUNT(*) FILTER (WHERE closed_ts > due_ts) / COUNT(*))::DOUBLE AS overdue_share
 FROM d WHERE created_ts IS NOT NULL AND due_ts IS NOT NULL AND closed_ts > created_ts GROUP BY agency"""

@@ -77,14 +77,16 @@ def response_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _duck_readable(col: str) -> str:
+def duck_readable(col: str) -> str:
+    """DuckDB expression reading a 12-hour date text, NULL when unreadable."""
     return (
         f"CASE WHEN regexp_full_match({col}, '{READABLE_DATE_PATTERN}') "
         f"THEN try_strptime(upper({col}), '%m/%d/%Y %I:%M:%S %p') END"
     )
 
 
-def _duck_day(col: str) -> str:
+def duck_day(col: str) -> str:
+    """DuckDB expression reading the creation day with a 24-hour hour."""
     return (
         f"CASE WHEN regexp_full_match({col}, '{CREATION_DAY_PATTERN}') "
         f"THEN CAST(try_strptime(regexp_extract({col}, '^(.*) [AaPp][Mm]$', 1), "
@@ -92,7 +94,8 @@ def _duck_day(col: str) -> str:
     )
 
 
-def _duck_number(col: str) -> str:
+def duck_number(col: str) -> str:
+    """DuckDB expression reading a plain decimal number, NULL otherwise."""
     return f"CASE WHEN regexp_full_match({col}, '{DECIMAL_NUMBER_PATTERN}') THEN TRY_CAST({col} AS DOUBLE) END"
 
 
@@ -100,11 +103,11 @@ def _duck_number(col: str) -> str:
 TYPED_SQL = f"""WITH
 typed AS (
   SELECT s.*, p.borough AS zip_borough,
-         {_duck_readable('s.created_date')} AS created_ts,
-         {_duck_readable('s.closed_date')} AS closed_ts,
-         {_duck_day('s.created_date')} AS created_day,
-         {_duck_number('s.x_coordinate')} AS x_coord,
-         {_duck_number('s.y_coordinate')} AS y_coord
+         {duck_readable('s.created_date')} AS created_ts,
+         {duck_readable('s.closed_date')} AS closed_ts,
+         {duck_day('s.created_date')} AS created_day,
+         {duck_number('s.x_coordinate')} AS x_coord,
+         {duck_number('s.y_coordinate')} AS y_coord
   FROM service_requests s LEFT JOIN postal_areas p ON s.incident_zip = p.zip
 ),
 timed AS (
