@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from requestlens.functions.dates import (
-    readable_timestamp,
     seconds_between,
     weekday_name,
     with_parsed_dates,
