@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from export_reference import parse_files
+from csv_bruteforce import parse_files
 from requestlens.sources import exports
 from requestlens.sources.tables import EXPORT_LINES_SCHEMA
 
