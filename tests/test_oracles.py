@@ -18,6 +18,7 @@ PAIRS = [
     (backlog.open_backlog_month_end, backlog.OPEN_BACKLOG_MONTH_END_SQL),
     (response.channel_response_times, response.CHANNEL_RESPONSE_TIMES_SQL),
     (quality.complaint_type_variants, quality.COMPLAINT_TYPE_VARIANTS_SQL),
+    (quality.agency_name_canonical_map, quality.AGENCY_NAME_CANONICAL_MAP_SQL),
     (counts.calendar_request_counts, counts.CALENDAR_REQUEST_COUNTS_SQL),
     (counts.hourly_request_counts, counts.HOURLY_REQUEST_COUNTS_SQL),
     (counts.requests_in_borough, counts.REQUESTS_IN_BOROUGH_SQL),
