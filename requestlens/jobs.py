@@ -31,18 +31,22 @@ def _inputs(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
 
 
 def calendar_counts_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
+    """Calendar counts of a request frame."""
     return views.calendar_counts(rowsets.calendar_rows_of(requests, postal))
 
 
 def hourly_counts_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
+    """Hourly counts of a request frame."""
     return views.hourly_counts(rowsets.hourly_rows_of(requests, postal))
 
 
 def response_times_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
+    """Mean response time per agency of a request frame."""
     return measures.mean_response(rowsets.response_rows_of(requests, postal), "agency")
 
 
 def correlation_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
+    """Workload and response-time correlation matrix of a request frame."""
     points = measures.mean_response(valid_responses(requests), "agency_name")
     return stats.correlation_matrix(points, "avg_response_seconds", "request_count")
 
@@ -56,6 +60,7 @@ REPORTS = {
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run one job and write its output."""
     parser = argparse.ArgumentParser(prog="requestlens.jobs")
     parser.add_argument("job", choices=sorted(REPORTS) + ["forest", "cleanse", "ingest"])
     parser.add_argument("--tables", help="folder of Parquet tables")

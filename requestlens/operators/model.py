@@ -102,6 +102,7 @@ def keyed_fold(key: str = "unique_key", folds: int = 3) -> F.Column:
 
 
 def min_leaf_rows(train_rows: int, share: float = MIN_LEAF_SHARE) -> int:
+    """Smallest leaf size for ``train_rows`` training rows."""
     return max(1, math.ceil(train_rows * share))
 
 
@@ -128,6 +129,7 @@ def forest(
 
 
 def squared_error(scored: DataFrame, prediction: F.Column | None = None) -> F.Column:
+    """Mean squared difference between ``label`` and a prediction column."""
     pred = F.col("prediction") if prediction is None else prediction
     return F.avg(F.pow(F.col("label") - pred, 2))
 
@@ -144,6 +146,7 @@ def test_errors(model, train: DataFrame, test: DataFrame) -> tuple[float, float]
 
 
 def mse_evaluator() -> RegressionEvaluator:
+    """An evaluator of mean squared error on ``label`` and ``prediction``."""
     return RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mse")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 
 def pearson(a: str, b: str) -> Column:
+    """Pearson correlation of two columns, NULL when undefined."""
     return F.try_divide(F.covar_samp(a, b), F.stddev_samp(a) * F.stddev_samp(b))
 
 

@@ -58,6 +58,7 @@ def open_backlog(requests: DataFrame, first_year: int = 2010, last_year: int = 2
 
 
 def open_backlog_month_end(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency, requests still open at the end of each month from 2010 to 2016."""
     req = tables.service_requests(spark, tables_dir).select("agency", "created_date", "closed_date")
     return open_backlog(req)
 

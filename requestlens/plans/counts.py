@@ -38,6 +38,7 @@ SELECT borough, complaint_type, hour, COUNT(*)::BIGINT AS request_count FROM hly
 
 
 def requests_in_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per postal code within each borough (calendar rows)."""
     return views.requests_in_borough(rowsets.calendar_rows(spark, tables_dir))
 
 
@@ -46,6 +47,7 @@ SELECT borough, incident_zip, COUNT(*)::BIGINT AS request_count FROM cal GROUP B
 
 
 def requests_in_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per borough and postal code in each month of each year."""
     return views.requests_in_month(rowsets.calendar_rows(spark, tables_dir))
 
 
@@ -54,6 +56,7 @@ SELECT year, month, borough, incident_zip, COUNT(*)::BIGINT AS request_count FRO
 
 
 def requests_at_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per complaint type at each postal code."""
     return views.requests_at_location(rowsets.calendar_rows(spark, tables_dir))
 
 
@@ -62,6 +65,7 @@ SELECT incident_zip, complaint_type, COUNT(*)::BIGINT AS request_count FROM cal
 
 
 def location_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One summary row per postal code: borough, total, complaint types, first and last year."""
     return views.location_stats(rowsets.calendar_rows(spark, tables_dir))
 
 
@@ -71,6 +75,7 @@ SELECT incident_zip, borough, COUNT(*)::BIGINT AS request_count, COUNT(DISTINCT
 
 
 def requests_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per hour of day of the readable creation time."""
     return views.requests_by_hour(rowsets.hourly_rows(spark, tables_dir))
 
 
@@ -79,6 +84,7 @@ SELECT hour, COUNT(*)::BIGINT AS request_count FROM hly GROUP BY ALL"""
 
 
 def snow_requests_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests of the exact type 'Snow' per hour of day."""
     return views.requests_by_hour(rowsets.hourly_rows(spark, tables_dir), complaint_type="Snow")
 
 
@@ -87,6 +93,7 @@ SELECT hour, COUNT(*)::BIGINT AS request_count FROM hly WHERE complaint_type = '
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per year and calendar month of the creation day."""
     return views.monthly_trend(rowsets.calendar_rows(spark, tables_dir))
 
 
@@ -95,6 +102,7 @@ SELECT year, month, COUNT(*)::BIGINT AS request_count FROM cal GROUP BY ALL"""
 
 
 def heating_monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests of the exact type 'HEATING' per year and month."""
     return views.monthly_trend(rowsets.calendar_rows(spark, tables_dir), complaint_type="HEATING")
 
 
@@ -103,6 +111,7 @@ SELECT year, month, COUNT(*)::BIGINT AS request_count FROM cal WHERE complaint_t
 
 
 def requests_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per complaint type over all boroughs."""
     return views.requests_by_category(rowsets.calendar_rows(spark, tables_dir))
 
 
@@ -111,6 +120,7 @@ SELECT complaint_type, COUNT(*)::BIGINT AS request_count FROM cal GROUP BY ALL""
 
 
 def staten_island_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per complaint type in the borough STATEN ISLAND."""
     return views.requests_by_category(rowsets.calendar_rows(spark, tables_dir), borough="STATEN ISLAND")
 
 
@@ -119,6 +129,7 @@ SELECT complaint_type, COUNT(*)::BIGINT AS request_count FROM cal WHERE borough
 
 
 def requests_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per full weekday name of the creation day."""
     return views.requests_by_weekday(rowsets.calendar_rows(spark, tables_dir))
 
 
@@ -127,6 +138,7 @@ SELECT weekday, COUNT(*)::BIGINT AS request_count FROM cal GROUP BY ALL"""
 
 
 def weekday_hour_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per weekday and hour of creation, for a week-by-hour heat map."""
     return views.weekday_hour_matrix(rowsets.hourly_rows(spark, tables_dir))
 
 

@@ -21,6 +21,7 @@ def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_hourly_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly counts kept by a stream over the request table; returns the final sink table."""
     folder = run_folder(spark, "stream_hourly_request_counts")
     postal = tables.postal_areas(spark, tables_dir)
     q = jobs.start_hourly_counts(
@@ -31,6 +32,7 @@ def stream_hourly_request_counts(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_agency_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agency response times kept by a stream over the request table."""
     folder = run_folder(spark, "stream_agency_response_times")
     postal = tables.postal_areas(spark, tables_dir)
     q = jobs.start_agency_response_times(
@@ -41,6 +43,7 @@ def stream_agency_response_times(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def stream_windowed_update_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly event counts (with late ones) kept by a stream over the change feed."""
     folder = run_folder(spark, "stream_windowed_update_counts")
     q = jobs.start_windowed_update_counts(
         _stream(spark, tables_dir, "request_updates"), f"{folder}/sink", f"{folder}/checkpoint"
@@ -50,6 +53,7 @@ def stream_windowed_update_counts(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def stream_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open requests per agency kept by a stream over the change feed."""
     folder = run_folder(spark, "stream_open_backlog")
     q = jobs.start_open_backlog(
         _stream(spark, tables_dir, "request_updates"), f"{folder}/sink", f"{folder}/checkpoint"
@@ -59,6 +63,7 @@ def stream_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_request_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The request-state table kept by streaming upserts of the change feed."""
     folder = run_folder(spark, "stream_request_upsert")
     state = RequestStateTable(spark, f"{folder}/state")
     state.initialize(tables.service_requests(spark, tables_dir))
@@ -70,6 +75,7 @@ def stream_request_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request rows appended by a stream that ingests export files as they land."""
     folder = run_folder(spark, "stream_export_ingest")
     q = jobs.start_export_ingest(
         _stream(spark, tables_dir, "export_lines"), f"{folder}/sink", f"{folder}/checkpoint"

@@ -35,6 +35,7 @@ def _file_size(spark: SparkSession, path: str) -> int:
 
 
 def bucket_of(keys: list[str], buckets: int) -> F.Column:
+    """Hash bucket of the key columns, in ``[0, buckets)``."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 

@@ -73,6 +73,7 @@ SCHEMAS = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of one table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -95,16 +96,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def service_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw request export, spread over the cores when it has few splits."""
     return spread(read_table(spark, tables_dir, "service_requests"))
 
 
 def request_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The status-change feed."""
     return read_table(spark, tables_dir, "request_updates")
 
 
 def export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw export files as lines."""
     return read_table(spark, tables_dir, "export_lines")
 
 
 def postal_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The postal-code to borough lookup."""
     return read_table(spark, tables_dir, "postal_areas")

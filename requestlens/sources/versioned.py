@@ -18,6 +18,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, or an empty list when it does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -32,6 +33,7 @@ def remove(spark: SparkSession, path: str) -> None:
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
 

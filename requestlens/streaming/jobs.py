@@ -192,4 +192,5 @@ def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def read_quarantined(spark: SparkSession, sink: str) -> DataFrame:
+    """All records the export stream has quarantined so far."""
     return spark.read.parquet(f"{sink}/quarantine").select(*exports.QUARANTINE_COLUMNS)
