@@ -49,10 +49,10 @@ class CalendarCountStore:
             return self.spark.createDataFrame([], "day date")
         return stored.filter(F.col("kind") == "day").select("day")
 
-    def merge(self, rows: DataFrame) -> int:
+    def merge(self, rows: DataFrame) -> None:
         """Merge calendar rows (with ``created_day``) of days not merged before.
 
-        Returns the number of months rewritten; 0 when every day was merged already.
+        Days already merged are skipped; when none is new, no month is rewritten.
         """
         stored = self._stored()
         # Merged days and touched months are calendar sets: at most 366 days and
@@ -85,18 +85,17 @@ class CalendarCountStore:
         # lineage from the partitions that the overwrite below replaces.
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         merged.hint("rebalance", *PARTITIONS).write.parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        months = staged.select(*PARTITIONS).distinct().count()
-        if months:
-            (
-                staged.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*PARTITIONS)
-                .parquet(self.path)
-            )
+        # A dynamic overwrite replaces exactly the months present in the staged
+        # rows; with no new day there are none and the store stays as it was.
+        (
+            self.spark.read.parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*PARTITIONS)
+            .parquet(self.path)
+        )
         remove(self.spark, staging)
-        return months
 
-    def merge_day(self, rows: DataFrame, day) -> int:
+    def merge_day(self, rows: DataFrame, day) -> None:
         """Merge the rows of one creation day."""
-        return self.merge(rows.filter(F.col("created_day") == F.lit(day).cast("date")))
+        self.merge(rows.filter(F.col("created_day") == F.lit(day).cast("date")))
