@@ -84,3 +84,24 @@ def test_jobs_from_csv_and_tables(spark, csv_dir, tmp_path, sf001):
     out2 = str(tmp_path / "cal")
     jobs.main(["calendar-counts", "--tables", sf001, "--output", out2, "--format", "parquet"])
     assert spark.read.parquet(out2).agg(F.sum("request_count")).first()[0] > 0
+
+
+def test_cleanse_ingest_and_correlation_jobs(spark, tmp_path, sf001):
+    out = str(tmp_path / "clean")
+    jobs.main(["cleanse", "--tables", sf001, "--output", out])
+    typed = spark.read.parquet(f"{out}/typed_requests")
+    assert {"created_year", "created_month"} <= set(typed.columns)
+    report = {r["rule"]: r for r in spark.read.parquet(f"{out}/validation_report").collect()}
+    assert len(report) == 8
+    assert all(r["total_rows"] == typed.count() for r in report.values())
+
+    ingested = str(tmp_path / "ingest")
+    jobs.main(["ingest", "--tables", sf001, "--output", ingested])
+    good = spark.read.parquet(f"{ingested}/requests").count()
+    bad = spark.read.parquet(f"{ingested}/quarantine").count()
+    assert good > 0 and bad >= 0
+
+    matrix = str(tmp_path / "corr")
+    jobs.main(["correlation", "--tables", sf001, "--output", matrix])
+    lines = [r["value"] for r in spark.read.text(matrix).collect()]
+    assert sorted(line.split(",")[0] for line in lines) == ["avg_response_seconds", "request_count"]
