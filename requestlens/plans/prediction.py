@@ -251,3 +251,32 @@ def encode_export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "line_no",
         *[F.col(c + ml.INDEX_SUFFIX).cast("int").alias(c + ml.INDEX_SUFFIX) for c in ml.CATEGORICAL],
     )
+
+
+def forest_log_label(spark: SparkSession, tables_dir: str, num_trees: int = 3) -> DataFrame:
+    """The response-time forest trained on log seconds instead of seconds.
+
+    Times to close are heavy-tailed, so squared error in seconds is dominated
+    by a few requests that stayed open for years. This trains the same forest
+    (same split, encoders and leaf floor) on ``log1p(seconds)`` and reports the
+    test error both in log space and, after ``expm1``, in seconds squared,
+    each next to the error of predicting the training mean in that space.
+    """
+    data = ResponseModelData(spark, tables_dir)
+    log_label = F.log1p(F.col("label"))
+    train = data.train.withColumn("label", log_label)
+    test = data.test.withColumn("seconds", F.col("label")).withColumn("label", log_label)
+    model = data.forest(num_trees).fit(train)
+    mse_log, baseline_log = ml.test_errors(model, train, test)
+    mean_seconds = data.train.agg(F.avg("label")).first()[0]
+    scored = model.transform(test).withColumn("back", F.expm1("prediction"))
+    row = scored.agg(
+        F.avg(F.pow(F.col("seconds") - F.col("back"), 2)).alias("mse"),
+        F.avg(F.pow(F.col("seconds") - F.lit(mean_seconds), 2)).alias("baseline"),
+    ).first()
+    data.release()
+    return spark.createDataFrame(
+        [(num_trees, data.test_rows, float(row["mse"]), float(row["baseline"]), mse_log, baseline_log)],
+        "num_trees int, test_rows bigint, mse_seconds double, baseline_mse_seconds double, "
+        "mse_log double, baseline_mse_log double",
+    )

@@ -69,3 +69,10 @@ def test_unseen_values_are_skipped(spark, sf01, data):
     rows = encoded.collect()
     assert rows
     assert all(r[c + ml.INDEX_SUFFIX] is not None for r in rows for c in ml.CATEGORICAL)
+
+
+def test_log_label_forest_learns_in_log_space(spark, sf01):
+    row = prediction.forest_log_label(spark, sf01).first()
+    assert math.isfinite(row["mse_log"]) and math.isfinite(row["mse_seconds"])
+    assert row["mse_log"] < row["baseline_mse_log"]
+    assert row["test_rows"] > 0
