@@ -46,12 +46,9 @@ def repetition_rates(
         F.sum("weight").alias("all_weight"), F.sum("n_chars").alias("all_chars")
     ).first()
     all_weight, all_chars = totals["all_weight"] or 1.0, totals["all_chars"] or 0
-    share = F.col("weight") / F.lit(float(all_weight))
-    return weighted.withColumn("weight", share).withColumn(
-        "rate",
-        F.when(F.col("n_chars") > 0, share * F.lit(epochs * all_chars) / F.col("n_chars")).otherwise(
-            F.lit(0.0)
-        ),
+    per_char = F.col("weight") * F.lit(epochs * all_chars) / F.col("n_chars")
+    return weighted.withColumn("weight", F.col("weight") / F.lit(float(all_weight))).withColumn(
+        "rate", F.when(F.col("n_chars") > 0, per_char).otherwise(F.lit(0.0))
     )
 
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.llm import exact, mixing, quality
+from requestlens.llm import exact, languages, mixing, packing, quality
 from requestlens.llm.tables import table
 
+#: Byte-level vocabulary with 50,257 tokens.
+VOCABULARY = "byte_bpe_50k.json"
+
 
 def exact_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are exact copies, and which copy of each stays."""
@@ -27,3 +32,27 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents, repeated and shuffled so that small sources gain weight."""
     return mixing.mix_sources(table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(
+    spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The place of every document's tokens in training sequences of 1024 tokens.
+
+    ``tokenizer_dir`` holds the vocabulary; by default the environment names it.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return packing.pack_documents(table(spark, tables_dir, "documents"), f"{folder}/{VOCABULARY}")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them.
+
+    The documents whose hashed id falls in the remaining quarter are held out:
+    their labels can measure the accuracy.
+    """
+    docs = table(spark, tables_dir, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    )
+    prototypes = languages.language_prototypes(docs.filter("NOT coalesce(held_out, false)"))
+    return languages.identify_languages(docs.select("doc_id", "held_out", "text"), prototypes).drop("text")
