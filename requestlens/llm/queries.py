@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.llm import exact, languages, mixing, packing, quality
+from requestlens.llm import exact, extraction, languages, mixing, packing, perspectives, quality
 from requestlens.llm.tables import table
 
 #: Byte-level vocabulary with 50,257 tokens.
@@ -56,3 +56,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     prototypes = languages.language_prototypes(docs.filter("NOT coalesce(held_out, false)"))
     return languages.identify_languages(docs.select("doc_id", "held_out", "text"), prototypes).drop("text")
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    return extraction.extract_main_text(table(spark, tables_dir, "pages"))
+
+
+def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation, rendered once for each of its speakers."""
+    return perspectives.speaker_perspectives(table(spark, tables_dir, "conversations"))
