@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.llm import exact, extraction, languages, mixing, packing, perspectives, quality
+from requestlens.llm import exact, extraction, languages, licenses, mixing, packing, perspectives, quality
 from requestlens.llm.tables import table
 
 #: Byte-level vocabulary with 50,257 tokens.
@@ -66,3 +66,8 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation, rendered once for each of its speakers."""
     return perspectives.speaker_perspectives(table(spark, tables_dir, "conversations"))
+
+
+def license_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices that every document holds, and where."""
+    return licenses.scan_licenses(table(spark, tables_dir, "documents"))
