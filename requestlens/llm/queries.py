@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.llm import exact, extraction, languages, licenses, mixing, packing, perspectives, quality
+from requestlens.llm import (
+    exact,
+    extraction,
+    languages,
+    licenses,
+    mixing,
+    packing,
+    passages,
+    perspectives,
+    quality,
+)
 from requestlens.llm.tables import table
 
 #: Byte-level vocabulary with 50,257 tokens.
@@ -71,3 +81,8 @@ def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame
 def license_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices that every document holds, and where."""
     return licenses.scan_licenses(table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one holds."""
+    return passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
