@@ -104,6 +104,25 @@ def log_ratios(
     return [math.log(g) - math.log(r) + shift for g, r in zip(good, raw)]
 
 
+def _judged(docs: DataFrame, ratios: list[float], min_score: float) -> DataFrame:
+    # As text, a constant of this size is quick to build; Spark parses it once, while planning.
+    constant = F.split(F.lit(",".join(f"{x:.6g}" for x in ratios)), ",").cast("array<double>")
+    return (
+        _with_ngrams(_base_counts(docs))
+        .withColumn(
+            "score",
+            F.aggregate("ngrams", F.lit(0.0), lambda total, bucket: total + F.get(constant, bucket))
+            / F.greatest(F.size("ngrams"), F.lit(1)),
+        )
+        .withColumn(
+            "base_failed",
+            (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
+        )
+        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
+        .drop("ngrams", "text")
+    )
+
+
 def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Judge every row of ``docs`` (doc_id, text); ``trusted`` holds ids of good documents.
 
@@ -112,24 +131,25 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SC
     more. Of the others, those stay whose mean log-likelihood ratio per n-gram
     between trusted and raw text reaches ``min_score``.
 
-    Adds to the columns of ``docs``: n_words, word_chars, n_symbols,
-    n_dup_lines, n_repeat_words, base_failed, score, kept. Columns of ``docs``
-    with such a name are replaced. A null or empty text has no words, score 0
-    and fails. Ids may be null or repeated: each row is judged on its own.
+    Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, score, base_failed and kept. A null or empty text has no
+    words, score 0 and fails. Ids may be null or repeated: each row is judged on
+    its own. Other columns are ignored.
     """
-    # As text, a constant of this size is quick to build; Spark parses it once, while planning.
-    numbers = ",".join(f"{x:.6g}" for x in log_ratios(docs, trusted))
-    ratios = F.split(F.lit(numbers), ",").cast("array<double>")
-    scored = _with_ngrams(_base_counts(docs)).withColumn(
-        "score",
-        F.aggregate("ngrams", F.lit(0.0), lambda total, bucket: total + F.get(ratios, bucket))
-        / F.greatest(F.size("ngrams"), F.lit(1)),
+    return _judged(docs.select("doc_id", "text"), log_ratios(docs, trusted), min_score)
+
+
+def passing_documents(docs: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, with their own columns."""
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        "text",
     )
+    judged = _judged(rows, log_ratios(docs, trusted), min_score)
+    # Spark moves no filter below a column like this one. Else the filter would repeat
+    # the expressions behind the verdict for every word.
     return (
-        scored.drop("ngrams")
-        .withColumn(
-            "base_failed",
-            (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")),
-        )
-        .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
+        judged.withColumn("number", F.monotonically_increasing_id())
+        .filter("kept AND number >= 0")
+        .select("row.*")
     )

@@ -13,6 +13,7 @@ from requestlens.llm import (
     languages,
     licenses,
     mixing,
+    near,
     packing,
     passages,
     perspectives,
@@ -34,9 +35,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Documents labelled as good are the trusted text.
     """
-    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     trusted = table(spark, tables_dir, "labels").filter("quality = 1")
-    return quality.quality_rules(docs, trusted).drop("text")
+    return quality.quality_rules(table(spark, tables_dir, "documents"), trusted)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +86,8 @@ def license_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one holds."""
     return passages.remove_repeated_passages(table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near.near_duplicates(table(spark, tables_dir, "documents"))
