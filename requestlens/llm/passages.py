@@ -73,11 +73,16 @@ def _kept(words: list[bytes], removed: np.ndarray | None = None) -> tuple[int, i
     return len(words), len(words) - len(left), hashlib.sha256(b" ".join(left)).hexdigest()
 
 
-_STRETCH = "array<struct<anchor:long,content:long,start:int,words:binary>>"
+def _signed(value: int) -> int:
+    """A 64-bit hash as Spark's signed number."""
+    return (int(value) + (1 << 63)) % (1 << 64) - (1 << 63)
+
+
+_STRETCH = "array<struct<anchor:long,content:long,start:int,end:int>>"
 
 
 def _stretches(docs: DataFrame) -> DataFrame:
-    """One row per document with the stretches that may repeat, as hashes of their words.
+    """One row per document with the places of the stretches that may repeat.
 
     A stretch covers neighbouring windows with one shared anchor. Documents
     without any are finished: their text is not carried on.
@@ -96,12 +101,12 @@ def _stretches(docs: DataFrame) -> DataFrame:
                     starts = np.concatenate(([0], ends[:-1]))
                     shared = np.isin(of_window[starts].view(np.int64), np.asarray(anchors, dtype=np.int64))
                     for start, end in zip(starts[shared].tolist(), ends[shared].tolist()):
-                        part = hashes[start : end + WINDOW_WORDS - 1].tobytes()
-                        content = np.uint64(xxhash.xxh3_64_intdigest(part)).astype(np.int64)
-                        found.append((int(of_window[start].astype(np.int64)), int(content), start, part))
+                        end += WINDOW_WORDS - 1
+                        content = xxhash.xxh3_64_intdigest(hashes[start:end].tobytes())
+                        found.append((_signed(of_window[start]), _signed(content), start, end))
                 n_words, _, digest = (len(words), 0, None) if found else _kept(words)
-                version = np.uint64(xxhash.xxh3_64_intdigest((text or "").encode("utf-8", "surrogatepass")))
-                rows.append((doc_id, int(version.astype(np.int64)), n_words, digest, text if found else None, found))
+                version = xxhash.xxh3_64_intdigest((text or "").encode("utf-8", "surrogatepass"))
+                rows.append((doc_id, _signed(version), n_words, digest, text if found else None, found))
             out = pd.DataFrame(rows, columns=["doc_id", "version", "n_words", "kept_sha256", "text", "stretches"])
             out["doc_id"] = out["doc_id"].astype("Int64")
             yield out
@@ -144,27 +149,38 @@ def first_documents(stretches: list[np.ndarray], documents: np.ndarray) -> list[
     return np.split(first[same], np.cumsum(lengths - WINDOW_WORDS + 1)[:-1])
 
 
-def _first_by_stretch(stretches: DataFrame) -> DataFrame:
+def _first_by_stretch(found: DataFrame) -> DataFrame:
     """Index the distinct stretches in shards, each holding whole groups of one anchor."""
 
+    def words_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for doc_id, text, stretches in zip(batch["doc_id"], batch["text"], batch["stretches"]):
+                words = split_words(text)
+                for s in stretches:
+                    rows.append((s["anchor"], s["content"], b" ".join(words[s["start"] : s["end"]]), doc_id))
+            yield pd.DataFrame(rows, columns=["anchor", "content", "words", "doc_id"])
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         size = 0
 
         def shard(rows: pd.DataFrame) -> pd.DataFrame:
-            words = [np.frombuffer(w, dtype=np.uint64) for w in rows["words"]]
+            words = [w.split() for w in rows["words"]]
+            flat = hashed([w for part in words for w in part])
+            words = np.split(flat, np.cumsum([len(part) for part in words])[:-1])
             first = first_documents(words, rows["doc_id"].to_numpy(np.int64))
             return pd.DataFrame({"anchor": rows["anchor"], "content": rows["content"], "first": first})
 
         for batch in batches:
             held.append(batch)
-            size += int(batch["words"].str.len().sum()) // 8
+            size += len(batch) * WINDOW_WORDS
             if size >= SHARD_WORDS:
                 rows = pd.concat(held, ignore_index=True)
                 # The last anchor may go on in the next batch.
                 full = rows["anchor"] != rows["anchor"].iloc[-1]
                 held = [rows[~full]]
-                size = int(held[0]["words"].str.len().sum()) // 8
+                size = len(held[0]) * WINDOW_WORDS
                 if full.any():
                     yield shard(rows[full].reset_index(drop=True))
         if held and sum(map(len, held)):
@@ -172,7 +188,10 @@ def _first_by_stretch(stretches: DataFrame) -> DataFrame:
 
     return (
         # Equal stretches of many documents become one before they are shuffled.
-        stretches.groupBy("anchor", "content", "words")
+        found.filter("text IS NOT NULL")
+        .select("doc_id", "text", "stretches")
+        .mapInPandas(words_of, "anchor long, content long, words binary, doc_id long")
+        .groupBy("anchor", "content", "words")
         .agg(F.min("doc_id").alias("doc_id"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
@@ -196,13 +215,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     64-bit hashes.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = stored(_stretches(texts.join(_shared_anchors(texts), "doc_id", "left")), "stretches")
+    anchors = stored(_shared_anchors(texts), "anchors")
+    found = stored(_stretches(texts.join(anchors, "doc_id", "left")), "stretches")
+    first = stored(_first_by_stretch(found), "first")
     stretches = found.select("doc_id", "version", F.explode("stretches").alias("s")).select(
         "doc_id", "version", "s.*"
     )
     covered = (
-        stretches.drop("words")
-        .join(_first_by_stretch(stretches), ["anchor", "content"])
+        stretches.join(first, ["anchor", "content"])
         .filter("array_min(first) < doc_id")
         .groupBy("doc_id", "version")
         .agg(
