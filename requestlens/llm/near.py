@@ -150,7 +150,9 @@ def _candidates(texts: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose whole texts reach the similarity."""
     needed = pairs.select("doc_id").union(pairs.select("leader")).distinct()
-    texts = stored(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
+    # The same join at every size, so that its cost follows the documents.
+    wanted = docs.join(needed.hint("merge"), "doc_id", "left_semi")
+    texts = stored(wanted.dropDuplicates(["doc_id"]), "texts")
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, shingles = None, None
