@@ -137,13 +137,13 @@ def pack_documents(
             offset += length * each
         first_sequence += bins.count
     plan = spark.createDataFrame(
-        pd.DataFrame(ranges, columns=["length", "from", "to", "each", "first", "at"], dtype="int64")
+        ranges, "length long, lowest long, above long, each long, first long, at long"
     )
-    inside = F.col("rank") - F.col("from")
+    inside = F.col("rank") - F.col("lowest")
     return (
         # The plan's size follows from the capacity alone.
         numbered.join(F.broadcast(plan), "length")
-        .filter("rank >= from AND rank < to")
+        .filter("rank >= lowest AND rank < above")
         .select(
             "doc_id",
             "piece",
