@@ -14,16 +14,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Patterns end with \z: unlike $, it doesn't match before a final newline.
 # M/D/YYYY h:m:s AM|PM, fields padded or not, hour 1-12, marker in any case.
 READABLE_DATE_PATTERN = (
     r"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/([0-9]{4}) "
-    r"(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9]) ([AaPp][Mm])$"
+    r"(0?[1-9]|1[0-2]):([0-5]?[0-9]):([0-5]?[0-9]) ([AaPp][Mm])\z"
 )
 
 # M/D/YYYY H:m:s followed by a marker that is ignored; hour 0-23.
 CREATION_DAY_PATTERN = (
     r"^(0?[1-9]|1[0-2])/(0?[1-9]|[12][0-9]|3[01])/([0-9]{4}) "
-    r"([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9]) [AaPp][Mm]$"
+    r"([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9]) [AaPp][Mm]\z"
 )
 
 _SEPARATORS = r"[/ :]"

@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
-WHOLE_NUMBER_PATTERN = r"^[0-9]+$"
+WHOLE_NUMBER_PATTERN = r"^[0-9]+\z"
 
 
 def decimal_number(text: Column) -> Column:

@@ -77,14 +77,14 @@ def main(argv: list[str] | None = None) -> None:
         fmt = "text" if args.job == "correlation" else args.format
         sinks.write_report(result, args.output, fmt=fmt)
     elif args.job == "forest":
-        from requestlens.plans.prediction import forest_report
+        from requestlens.plans.prediction import feature_rows, forest_report
 
-        report = forest_report(spark, args.tables, num_trees=3)
+        report = forest_report(feature_rows(*_inputs(spark, args)), num_trees=3)
         sinks.write_metrics(report.select("mse"), args.output)
     elif args.job == "cleanse":
         from requestlens.plans.quality import cleanse_export
 
-        cleanse_export(spark, args.tables, args.output)
+        cleanse_export(*_inputs(spark, args), args.output)
     elif args.job == "ingest":
         from requestlens.plans.ingest import ingest_lines
 

@@ -71,9 +71,8 @@ def created_between(df: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEA
 
 def valid_responses(df: DataFrame, first: int = FIRST_YEAR, last: int = LAST_YEAR) -> DataFrame:
     """Rows with both dates readable, a positive duration and a creation year in range."""
-    typed = with_response_seconds(with_timestamps(df))
-    typed = typed.filter(F.col("response_seconds") > 0)
-    return created_between(typed, first, last)
+    typed = with_response_seconds(with_timestamps(require_dates(df)))
+    return created_between(positive_response(typed), first, last)
 
 
 def with_creation_day(df: DataFrame) -> DataFrame:

@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Most lookups are a few hundred codes; above this many rows the join shuffles.
-BROADCAST_ROW_LIMIT = 200_000
-
 # Postal codes of the five boroughs as (first, last) inclusive ranges, listed
 # with the borough they belong to; used when no lookup table is supplied.
 BOROUGH_ZIP_RANGES = {
@@ -33,27 +30,6 @@ BOROUGH_ZIP_RANGES = {
 }
 
 
-_checked_sources: dict[tuple, bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unhinted, so the planner falls back to a shuffle join. For a frame read
-    from files, the answer is kept per set of input files (new data arrives
-    as new files), so repeated queries over the same lookup check it once.
-    """
-    files = tuple(sorted(df.inputFiles()))
-    key = (files, max_rows, df.schema.simpleString()) if files else None
-    small = _checked_sources.get(key) if key else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key:
-            _checked_sources[key] = small
-    return F.broadcast(df) if small else df
-
-
 def zip_dimension(spark: SparkSession, ranges: dict | None = None) -> DataFrame:
     """Expand borough code ranges into ``(zip, borough)`` rows."""
     ranges = ranges or BOROUGH_ZIP_RANGES
@@ -64,10 +40,12 @@ def zip_dimension(spark: SparkSession, ranges: dict | None = None) -> DataFrame:
 
 
 def lookup(postal: DataFrame) -> DataFrame:
-    """The lookup as ``(incident_zip, borough)``, broadcast when its size allows."""
-    return broadcast_if_small(
-        postal.select(F.col("zip").alias("incident_zip"), F.col("borough"))
-    )
+    """The lookup as ``(incident_zip, borough)``.
+
+    Spark broadcasts it as long as its files are below the session's broadcast
+    threshold, as a few hundred codes are.
+    """
+    return postal.select(F.col("zip").alias("incident_zip"), F.col("borough"))
 
 
 def assign_borough(requests: DataFrame, postal: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ training, scoring and newly ingested requests.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -26,10 +24,11 @@ INDEX_SUFFIX = "_index"
 # Smallest number of bins for the forest; raised to the largest category count.
 MIN_BINS = 1664
 SEED = 42
-# Each leaf holds at least this share of the training rows. Times to close are
+# Each leaf holds at least this many training rows. Times to close are
 # heavy-tailed (a few requests stay open for years), and small leaves learn
-# those few rows instead of the typical delay of a kind of request.
-MIN_LEAF_SHARE = 0.10
+# those few rows instead of the typical delay of a kind of request. The number
+# is fixed, so trees grow with the data up to their depth.
+MIN_LEAF_ROWS = 400
 
 
 def category_frequencies(examples: DataFrame, cols: list[str] = CATEGORICAL) -> DataFrame:
@@ -101,17 +100,12 @@ def keyed_fold(key: str = "unique_key", folds: int = 3) -> F.Column:
     return (digest % folds).cast("int")
 
 
-def min_leaf_rows(train_rows: int, share: float = MIN_LEAF_SHARE) -> int:
-    """Smallest leaf size for ``train_rows`` training rows."""
-    return max(1, math.ceil(train_rows * share))
-
-
 def forest(
     num_trees: int = 3,
     max_depth: int = 10,
     max_bins: int = MIN_BINS,
     seed: int = SEED,
-    min_leaf: int = 1,
+    min_leaf: int = MIN_LEAF_ROWS,
 ):
     """A seeded regression forest with variance impurity on the ``features`` vector."""
     return RandomForestRegressor(

@@ -74,8 +74,8 @@ FROM rsp WHERE x_coord IS NOT NULL AND y_coord IS NOT NULL"""
 class ResponseModelData:
     """Encoded examples with their split, persisted once for every fit that uses them."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        rows = response_feature_rows(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    def __init__(self, features: DataFrame):
+        rows = features.persist(StorageLevel.MEMORY_AND_DISK)
         self.index_map = ml.category_frequencies(rows)
         labels = ml.category_labels(self.index_map)
         self.encoder = ml.category_encoder(labels=labels)
@@ -94,10 +94,9 @@ class ResponseModelData:
         self.test_rows = counts.get("test", 0)
         rows.unpersist()
 
-    def forest(self, num_trees: int = 3, max_depth: int = 10, rows: int | None = None):
-        """The forest for these examples; the leaf floor follows the rows it will see."""
-        n = self.train_rows if rows is None else rows
-        return ml.forest(num_trees, max_depth, self.max_bins, min_leaf=ml.min_leaf_rows(n))
+    def forest(self, num_trees: int = 3, max_depth: int = 10):
+        """An untrained forest with room for all category values."""
+        return ml.forest(num_trees, max_depth, self.max_bins)
 
     def release(self) -> None:
         self.examples.unpersist()
@@ -114,19 +113,19 @@ FOREST_SCHEMA = T.StructType(
 )
 
 
-def forest_report(spark: SparkSession, tables_dir: str, num_trees: int = 3) -> DataFrame:
+def forest_report(features: DataFrame, num_trees: int = 3) -> DataFrame:
     """Train a forest on the training split; test MSE against the training-mean baseline."""
-    data = ResponseModelData(spark, tables_dir)
+    data = ResponseModelData(features)
     model = data.forest(num_trees).fit(data.train)
     mse, baseline = ml.test_errors(model, data.train, data.test)
     data.release()
     row = (num_trees, data.train_rows, data.test_rows, mse, baseline)
-    return spark.createDataFrame([row], FOREST_SCHEMA)
+    return features.sparkSession.createDataFrame([row], FOREST_SCHEMA)
 
 
 def response_time_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The prediction job: trains the 3-tree forest, writes the test MSE as one line."""
-    report = forest_report(spark, tables_dir, num_trees=3)
+    report = forest_report(response_feature_rows(spark, tables_dir), num_trees=3)
     out = run_folder(spark, "response_time_forest")
     sinks.write_metrics(report.select("mse"), out)
     return report
@@ -134,7 +133,7 @@ def response_time_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forest_tree_count_sweep(spark: SparkSession, tables_dir: str, sizes=(3, 7, 16)) -> DataFrame:
     """Test MSE of forests of several sizes on one shared split."""
-    data = ResponseModelData(spark, tables_dir)
+    data = ResponseModelData(response_feature_rows(spark, tables_dir))
     test_rows = data.test_rows
     rows = []
     for n in sizes:
@@ -153,7 +152,7 @@ def forest_tuning(
     Folds come from the key's hash, so every setting sees the same folds; the
     best setting is refit on all training rows and scored on the test rows.
     """
-    data = ResponseModelData(spark, tables_dir)
+    data = ResponseModelData(response_feature_rows(spark, tables_dir))
     rf = data.forest()
     grid = ParamGridBuilder().addGrid(rf.numTrees, list(sizes)).addGrid(rf.maxDepth, list(depths)).build()
     cv = CrossValidator(
@@ -189,7 +188,7 @@ def forest_tuning(
 
 def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised impurity-decrease importance of the eight inputs in the 3-tree forest."""
-    data = ResponseModelData(spark, tables_dir)
+    data = ResponseModelData(response_feature_rows(spark, tables_dir))
     model = data.forest(3).fit(data.train)
     weights = model.featureImportances.toArray().tolist()
     data.release()
@@ -227,10 +226,14 @@ def _open_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def predict_open_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted time to close for requests still open, from a forest trained on closed ones."""
-    data = ResponseModelData(spark, tables_dir)
-    model = data.forest(3, rows=data.train_rows + data.test_rows).fit(data.examples)
+    data = ResponseModelData(response_feature_rows(spark, tables_dir))
+    model = data.forest(3).fit(data.examples)
     scored = model.transform(data.encoder.transform(_open_requests(spark, tables_dir)))
-    return scored.select("unique_key", F.col("prediction").alias("predicted_response_seconds"))
+    result = scored.select("unique_key", F.col("prediction").alias("predicted_response_seconds"))
+    out = run_folder(spark, "predict_open_requests")
+    result.write.parquet(out)
+    data.release()
+    return spark.read.schema(result.schema).parquet(out)
 
 
 def encode_export_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +265,7 @@ def forest_log_label(spark: SparkSession, tables_dir: str, num_trees: int = 3) -
     test error both in log space and, after ``expm1``, in seconds squared,
     each next to the error of predicting the training mean in that space.
     """
-    data = ResponseModelData(spark, tables_dir)
+    data = ResponseModelData(response_feature_rows(spark, tables_dir))
     log_label = F.log1p(F.col("label"))
     train = data.train.withColumn("label", log_label)
     test = data.test.withColumn("seconds", F.col("label")).withColumn("label", log_label)

@@ -19,7 +19,7 @@ def agency_response_time(rows: DataFrame) -> DataFrame:
 def agency_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The agency response-time job: computes, writes one report file, reads it back."""
     out = run_folder(spark, "agency_response_times")
-    result = agency_response_time(rowsets.response_rows(spark, tables_dir))
+    result = agency_response_time(rowsets.service_area_response_rows(spark, tables_dir))
     sinks.write_report(result, out)
     return sinks.read_report(spark, out, like=result)
 

@@ -41,7 +41,7 @@ def hourly_rows_of(requests: DataFrame, postal: DataFrame) -> DataFrame:
 
 def response_rows_of(requests: DataFrame, postal: DataFrame) -> DataFrame:
     """Response rows of any request frame, batch or streaming."""
-    return geography.assign_borough(cleanse.valid_responses(requests), postal)
+    return cleanse.valid_responses(geography.assign_borough(requests, postal))
 
 
 def calendar_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,20 +61,29 @@ def hourly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_rows_of(req, tables.postal_areas(spark, tables_dir))
 
 
-def workload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid responses of any postal code: both dates readable, positive, 2010-2016."""
-    req = tables.service_requests(spark, tables_dir).select(
+def _workload_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tables.service_requests(spark, tables_dir).select(
         "unique_key", "created_date", "closed_date", "agency", "agency_name",
         "complaint_type", "descriptor", "incident_zip", "x_coordinate", "y_coordinate",
     )
-    return cleanse.valid_responses(req)
+
+
+def workload_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid responses of any postal code: both dates readable, positive, 2010-2016."""
+    return cleanse.valid_responses(_workload_columns(spark, tables_dir))
 
 
 def response_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid responses with a known postal code and the lookup's borough."""
-    return geography.assign_borough(
-        workload_rows(spark, tables_dir), tables.postal_areas(spark, tables_dir)
+    return response_rows_of(_workload_columns(spark, tables_dir), tables.postal_areas(spark, tables_dir))
+
+
+def service_area_response_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid responses with a known postal code, for reports that don't show the borough."""
+    known = geography.within_service_area(
+        _workload_columns(spark, tables_dir), tables.postal_areas(spark, tables_dir)
     )
+    return cleanse.valid_responses(known)
 
 
 def duck_readable(col: str) -> str:

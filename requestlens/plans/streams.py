@@ -17,7 +17,11 @@ from requestlens.streaming.sources import landed_files
 
 
 def _stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return landed_files(spark, tables_dir, tables.SCHEMAS[name], name_glob=f"{name}.parquet")
+    """The table as a stream of files, be it one Parquet file or a folder of part files.
+
+    All files there are become one micro-batch, so export files aren't split.
+    """
+    return landed_files(spark, f"{tables.table_path(tables_dir, name)}*", tables.SCHEMAS[name])
 
 
 def stream_hourly_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 An export file arrives as lines ``(file_name, line_no, line)``. A quoted field
 may hold commas, doubled quotes and newlines, so one record can span lines.
-A line starts a record exactly when the quotes before it in the file are
-balanced, so record boundaries follow from a running count of quote parity.
+A quote opens a field only as its first character; elsewhere in an unquoted
+field it is plain text. Whether a line ends inside a quoted field depends on
+whether it began inside one, so each line is read both ways, and the answers
+are chained: a line starts a record when the line before it ended outside.
 
-That running count is computed in fixed-size chunks of lines: a window within
-each chunk, plus a prefix over the per-chunk totals. No file is ever sorted
+The chain is computed in fixed-size chunks of lines: a window within each
+chunk, plus a window over one row per chunk. No file is ever sorted
 or held whole in one task, however large it is; only the lines of a single
 multi-line record are gathered together.
 
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from requestlens.functions.numbers import decimal_number, whole_number
 from requestlens.session import checkpoint_root
 
-# Lines per chunk for the quote-parity prefix.
+# Lines per chunk.
 CHUNK_LINES = 8192
 
 HEADER_FIELDS = 29
@@ -59,60 +61,101 @@ QUARANTINE_COLUMNS = ["file_name", "line_no", "reason", "record"]
 
 _FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(HEADER_FIELDS))
 _CSV_OPTIONS = {"escape": '"', "quote": '"', "mode": "PERMISSIVE"}
-# A run of text between two quote characters. Quotes pair up within a field
-# (doubled quotes included), so removing every such run removes exactly the
-# quoted content, with a regex that scans linearly.
-_QUOTED_RUN = r'"[^"]*"'
+# The inside of a quoted field up to its closing quote or the end of the text. All
+# repeats are possessive, so that a match runs in one pass whatever the length.
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+# Whole fields, each with the comma after it.
+_FIELDS = rf'(?:(?:"{_INSIDE}"[^,]*+|[^",][^,]*+)?+,)*+'
+_OPEN_FROM_OUTSIDE = rf'\A{_FIELDS}"{_INSIDE}\z'
+_OPEN_FROM_INSIDE = rf'\A{_INSIDE}(?:\z|"[^,]*+,{_FIELDS}"{_INSIDE}\z)'
+_QUOTED_FIELD = rf'(\A|,)"{_INSIDE}(?:"|\z)'
+
+
+def _inside_before(order, entered: F.Column) -> F.Column:
+    """Whether a row begins inside a quoted field, if the first row of its window begins ``entered``.
+
+    Each row says how it ends: ``ends_out`` if it began outside, ``ends_in`` if
+    it began inside (1 for inside). A row that ends the same either way settles
+    the state; after it, only rows that turn the state around matter.
+    """
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    turns = F.coalesce(F.sum("turns").over(before), F.lit(0))
+    settled = F.max("settled").over(before)
+    return F.when(settled.isNull(), (entered + turns) % 2).otherwise(
+        (settled["state"] + turns - settled["turns"]) % 2
+    )
 
 
-def _quote_parity(line: F.Column) -> F.Column:
-    return (F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2
+def _with_chain(rows: DataFrame, order, place: str) -> DataFrame:
+    """Add what ``_inside_before`` needs: turns, and the state and turns at rows that settle it."""
+    turns = F.when((F.col("ends_out") == 1) & (F.col("ends_in") == 0), 1).otherwise(0)
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("turns", turns).withColumn("turned", F.sum("turns").over(upto))
+    return rows.withColumn(
+        "settled",
+        F.when(
+            F.col("ends_out") == F.col("ends_in"),
+            F.struct(F.col(place), F.col("ends_out").alias("state"), F.col("turned").alias("turns")),
+        ),
+    )
 
 
 def _chunk_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """Lines clustered by ``(file_name, chunk)``, with the quote parity before each line.
+    """Lines clustered by ``(file_name, chunk)``, each with its state for both ways into the chunk.
 
-    This is the only shuffle of the lines. Since the parity entering a chunk
-    is not known yet, the last record start so far is kept for both cases
-    (``start_if_even``: the chunk is entered outside quotes; ``start_if_odd``:
-    inside).
+    This is the only shuffle of the lines. ``in_if_out`` says whether the line
+    begins inside a quoted field if the chunk is entered outside one, and
+    ``in_if_in`` if it is entered inside; ``start_if_out`` and ``start_if_in``
+    are the last record starts up to the line.
     """
     keyed = lines.withColumn("chunk", F.floor((F.col("line_no") - 1) / chunk_lines).cast("long"))
-    keyed = keyed.withColumn("q", _quote_parity(F.col("line"))).repartition("file_name", "chunk")
+    keyed = (
+        keyed.withColumn("ends_out", F.col("line").rlike(_OPEN_FROM_OUTSIDE).cast("int"))
+        .withColumn("ends_in", F.col("line").rlike(_OPEN_FROM_INSIDE).cast("int"))
+        .repartition("file_name", "chunk")
+    )
     order = Window.partitionBy("file_name", "chunk").orderBy("line_no")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    keyed = keyed.withColumn("qb", F.coalesce(F.sum("q").over(before), F.lit(0)) % 2)
+    keyed = _with_chain(keyed, order, "line_no")
+    keyed = keyed.withColumn("in_if_out", _inside_before(order, F.lit(0))).withColumn(
+        "in_if_in", _inside_before(order, F.lit(1))
+    )
     return keyed.withColumn(
-        "start_if_even", F.max(F.when(F.col("qb") == 0, F.col("line_no"))).over(upto)
-    ).withColumn("start_if_odd", F.max(F.when(F.col("qb") == 1, F.col("line_no"))).over(upto))
+        "start_if_out", F.max(F.when(F.col("in_if_out") == 0, F.col("line_no"))).over(upto)
+    ).withColumn("start_if_in", F.max(F.when(F.col("in_if_in") == 0, F.col("line_no"))).over(upto))
 
 
 def _chunk_entries(chunked: DataFrame) -> DataFrame:
-    """Per chunk: the quote parity entering it, the record start carried into it,
-    the file's header line and the last record start inside it.
+    """Per chunk: whether it is entered inside a quoted field, the record start carried
+    into it, the file's header line and the last record start inside it.
 
     Computed over one row per chunk, with a window per file in chunk order.
     """
+
+    def end(state: str) -> F.Column:
+        begins = F.max_by(F.col(state), F.col("line_no"))
+        last_out, last_in = (F.max_by(F.col(c), F.col("line_no")) for c in ("ends_out", "ends_in"))
+        return F.when(begins == 0, last_out).otherwise(last_in)
+
     per_chunk = chunked.groupBy("file_name", "chunk").agg(
-        (F.sum("q") % 2).alias("chunk_q"),
-        F.max(F.when(F.col("qb") == 0, F.col("line_no"))).alias("last_if_even"),
-        F.max(F.when(F.col("qb") == 1, F.col("line_no"))).alias("last_if_odd"),
+        end("in_if_out").alias("ends_out"),
+        end("in_if_in").alias("ends_in"),
+        F.max("start_if_out").alias("last_if_out"),
+        F.max("start_if_in").alias("last_if_in"),
         F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
     )
     order = Window.partitionBy("file_name").orderBy("chunk")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    entry = per_chunk.withColumn(
-        "entry_q", F.coalesce(F.sum("chunk_q").over(before), F.lit(0)) % 2
-    ).withColumn(
+    entry = _with_chain(per_chunk, order, "chunk").withColumn("entered", _inside_before(order, F.lit(0)))
+    entry = entry.withColumn(
         "chunk_last_start",
-        F.when(F.col("entry_q") == 0, F.col("last_if_even")).otherwise(F.col("last_if_odd")),
+        F.when(F.col("entered") == 0, F.col("last_if_out")).otherwise(F.col("last_if_in")),
     )
     return entry.select(
         "file_name",
         "chunk",
-        "entry_q",
+        "entered",
         "chunk_last_start",
         F.max("chunk_last_start").over(before).alias("carried_start"),
         F.max("header_line").over(whole).alias("header"),
@@ -122,7 +165,7 @@ def _chunk_entries(chunked: DataFrame) -> DataFrame:
 def record_starts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Lines with ``starts`` and ``record_line``, the first line of their record.
 
-    A line starts a record when the quotes before it in its file balance. The
+    A line starts a record when it begins outside quoted fields. The
     chunked lines are checkpointed once to the shared checkpoint folder: the
     per-chunk table and the record assembly both read them, so the source is
     scanned and shuffled once, and the checkpoint keeps the ``(file_name,
@@ -132,7 +175,7 @@ def record_starts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
     chunked = _chunk_lines(lines, chunk_lines).checkpoint(eager=True)
     entries = _chunk_entries(chunked)
     joined = chunked.join(entries, on=["file_name", "chunk"], how="inner")
-    even = F.col("entry_q") == 0
+    outside = F.col("entered") == 0
     return joined.select(
         "file_name",
         "chunk",
@@ -140,9 +183,9 @@ def record_starts(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame
         "line",
         "header",
         "chunk_last_start",
-        ((F.col("entry_q") + F.col("qb")) % 2 == 0).alias("starts"),
+        (F.when(outside, F.col("in_if_out")).otherwise(F.col("in_if_in")) == 0).alias("starts"),
         F.coalesce(
-            F.when(even, F.col("start_if_even")).otherwise(F.col("start_if_odd")),
+            F.when(outside, F.col("start_if_out")).otherwise(F.col("start_if_in")),
             F.col("carried_start"),
         ).alias("record_line"),
     )
@@ -194,7 +237,7 @@ def assemble_records(lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFr
 
 def field_count(record: F.Column) -> F.Column:
     """Number of comma-separated fields, ignoring commas inside quoted fields."""
-    unquoted = F.regexp_replace(record, _QUOTED_RUN, "")
+    unquoted = F.regexp_replace(record, _QUOTED_FIELD, "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 

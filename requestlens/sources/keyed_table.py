@@ -1,8 +1,7 @@
 """A keyed Parquet table updated by replacing rows, one hash bucket at a time.
 
-Rows are spread over hash buckets of the key; their number is fixed when the
-table is first written (from the size of the files it is computed from, or
-its row count; 1 to ``MAX_BUCKETS``) and kept in every manifest. Version ``n``
+Rows are spread over hash buckets of the key; their number is a parameter of
+the table when it is first written, and kept in every manifest. Version ``n``
 rewrites only the buckets that hold changed keys, under ``data/v=<n>/``, and
 publishes a manifest that names, for every bucket, the version holding its
 current rows. Untouched buckets are never copied, so a small change to a large
@@ -20,18 +19,9 @@ from pyspark.sql import functions as F
 
 from requestlens.sources.versioned import list_names, touch
 
-# Input bytes (or, without input files, rows) per bucket aimed at when a table
-# is first written, and the largest bucket count.
-BYTES_PER_BUCKET = 256 * 1024 * 1024
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-
-
-def _file_size(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getFileStatus(p).getLen())
+# Buckets of a table that names no number. More buckets make a small change
+# cheaper; fewer make larger files. Large buckets are written by several tasks.
+DEFAULT_BUCKETS = 16
 
 
 def bucket_of(keys: list[str], buckets: int) -> F.Column:
@@ -60,40 +50,32 @@ class KeyedTable:
             self.buckets = rows[0]["buckets"]
         return {r["bucket"]: r["version"] for r in rows}
 
-    def _bucket_count(self, rows: DataFrame) -> int:
+    def _bucket_count(self) -> int:
         if self.buckets is None:
             latest = self.versions()
             if latest:
                 self._manifest(latest[-1])
         if self.buckets is None:
-            files = rows.inputFiles()
-            if files:
-                size = sum(_file_size(self.spark, f) for f in files)
-                wanted = -(-size // BYTES_PER_BUCKET)
-            else:
-                wanted = -(-rows.count() // ROWS_PER_BUCKET)
-            self.buckets = int(min(MAX_BUCKETS, max(1, wanted)))
+            self.buckets = DEFAULT_BUCKETS
         return self.buckets
 
     def _paths(self, manifest: dict[int, int], buckets=None) -> list[str]:
         chosen = manifest if buckets is None else {b: manifest[b] for b in buckets if b in manifest}
         return [f"{self.path}/data/v={v}/bucket={b}" for b, v in sorted(chosen.items())]
 
-    def read(self, version: int | None = None, buckets=None, schema=None) -> DataFrame | None:
+    def read(self, version: int | None = None, buckets=None) -> DataFrame | None:
         """Rows of a committed version (the newest by default), optionally of some buckets."""
         versions = self.versions()
         if not versions:
             return None
         v = versions[-1] if version is None else version
         paths = self._paths(self._manifest(v), buckets)
-        if not paths:
-            return self.spark.createDataFrame([], schema) if schema is not None else None
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*paths)
+        # The folder of the first version's columns stands in for a table without rows.
+        return self.spark.read.parquet(*(paths or [f"{self.path}/columns"]))
 
     def touched_buckets(self, changed: DataFrame) -> list[int]:
         """The buckets holding ``changed`` keys (at most ``buckets`` numbers)."""
-        b = bucket_of(self.keys, self._bucket_count(changed)).alias("b")
+        b = bucket_of(self.keys, self._bucket_count()).alias("b")
         return [r["b"] for r in changed.select(b).distinct().collect()]
 
     def rows_for(self, changed: DataFrame, version: int) -> DataFrame | None:
@@ -105,9 +87,12 @@ class KeyedTable:
 
     def write_version(self, rows: DataFrame, version: int, prev_manifest: dict[int, int]) -> None:
         """Write ``rows`` (the full content of the buckets they fall in) as ``version``."""
-        staged = rows.withColumn("bucket", bucket_of(self.keys, self._bucket_count(rows)))
+        staged = rows.withColumn("bucket", bucket_of(self.keys, self._bucket_count()))
         out = f"{self.path}/data/v={version}"
-        staged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
+        if not self.versions():
+            empty = self.spark.createDataFrame([], rows.schema)
+            empty.write.mode("overwrite").parquet(f"{self.path}/columns")
+        staged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
         # The bucket folders written are the buckets this version replaces.
         touched = [int(n.split("=", 1)[1]) for n in list_names(self.spark, out) if n.startswith("bucket=")]
         manifest = dict(prev_manifest)
@@ -134,10 +119,7 @@ class KeyedTable:
             return
         manifest = self._manifest(prev_version)
         touched = self.touched_buckets(changed)
-        prev = self.read(prev_version, buckets=touched) if touched else None
-        if prev is None:
-            # Nothing stored in those buckets yet: an empty frame of the table's schema.
-            prev = self.read(prev_version).limit(0)
+        prev = self.read(prev_version, buckets=touched)
         if combine is None:
             prev = prev.select(*changed.columns)
             updated = changed

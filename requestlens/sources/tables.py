@@ -77,27 +77,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over the cluster's cores when it has fewer splits than cores.
-
-    A table stored as a few large, unsplittable files would otherwise parse its
-    text on a few cores. Large inputs have many splits and pass through as
-    they are; the columns a query needs are still pruned below the shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of ``tables_dir`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
 def service_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw request export, spread over the cores when it has few splits."""
-    return spread(read_table(spark, tables_dir, "service_requests"))
+    """The raw request export."""
+    return read_table(spark, tables_dir, "service_requests")
 
 
 def request_updates(spark: SparkSession, tables_dir: str) -> DataFrame:

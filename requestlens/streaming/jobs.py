@@ -88,7 +88,10 @@ def start_windowed_update_counts(
     )
 
     def merge(df: DataFrame, batch_id: int) -> None:
+        # The batch is read twice; the stateful work behind it runs once.
+        df.persist()
         _replace_rows(table, df, ["window_start", "status"], batch_id)
+        df.unpersist()
 
     return _start(counts, "update", merge, checkpoint, available_now)
 
@@ -105,10 +108,7 @@ def start_open_backlog(
     the difference between each changed request's old and new state.
     """
     spark = updates.sparkSession
-    # A stream's first micro-batch says little about the table's final size, so
-    # the per-request table is bucketed like the cluster's shuffle parallelism.
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    requests_table = KeyedTable(spark, f"{sink}/requests", ["unique_key"], buckets=buckets)
+    requests_table = KeyedTable(spark, f"{sink}/requests", ["unique_key"])
     counts_table = VersionedTable(spark, f"{sink}/counts")
     last = (
         updates.dropDuplicates(["update_id"])
@@ -121,7 +121,11 @@ def start_open_backlog(
         is_open = F.col("status") != F.lit("Closed")
         return rows.filter(is_open).groupBy("agency").agg((F.count(F.lit(1)) * sign).alias("d"))
 
-    def merge(df: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Written once, as the steps below read it several times.
+        changes = f"{sink}/changes/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(changes)
+        df = spark.read.schema(batch.schema).parquet(changes)
         prev_version = requests_table.latest_before(batch_id)
         deltas = contribution(df, 1)
         if prev_version is not None:

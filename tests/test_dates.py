@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from requestlens.functions import creation_day, decimal_number, readable_timestamp
+from requestlens.functions.dates import with_parsed_dates
+from requestlens.functions.numbers import whole_number
 
 CASES = [
     ("1/2/2015 3:4:5 pm", dt.datetime(2015, 1, 2, 15, 4, 5), dt.date(2015, 1, 2)),
@@ -18,6 +20,7 @@ CASES = [
     (None, None, None),
     ("01/02/2015  03:00:00 PM", None, None),
     ("01/02/2015 03:00:00 PM ", None, None),
+    ("01/02/2015 03:00:00 PM\n", None, None),
     ("13/02/2015 03:00:00 PM", None, None),
     ("01/02/2015 03:60:00 PM", None, None),
 ]
@@ -61,3 +64,10 @@ def test_strict_reading_raises(spark):
     assert with_timestamps(bad).first()["created_ts"] is None
     with pytest.raises(Exception):
         with_timestamps(bad, strict=True).collect()
+
+
+def test_a_final_newline_makes_text_unreadable(spark):
+    df = spark.createDataFrame([("01/02/2015 03:00:00 PM\n", "12\n")], "d string, n string")
+    parsed = with_parsed_dates(df, timestamps={"ts": "d"}, days={"day": "d"})
+    numbers = [decimal_number(F.col("n")), whole_number(F.col("n"))]
+    assert tuple(parsed.select("ts", "day", *numbers).first()) == (None, None, None, None)

@@ -1,6 +1,7 @@
 """Export parsing against a brute-force reader built on Python's csv module."""
 
 import os
+import random
 
 import duckdb
 import pytest
@@ -50,3 +51,27 @@ def test_records_spanning_chunks(spark):
     assert sorted(g[2] for g in good) == [1, 3]
     assert any("first line\nsecond \"quoted\" line\nthird, with comma" in g for g in good)
     assert sorted(b[2] for b in bad) == ["bad_key", "short_record", "short_record"]
+
+
+def test_quotes_inside_unquoted_fields_are_text(spark):
+    # Made-up export files: stray quotes, and random fields with quotes, commas and newlines.
+    rng = random.Random(5)
+    header = ",".join(f"c{i}" for i in range(29))
+    rows = []
+    for name in ("stray.csv", "a.csv", "b.csv", "c.csv"):
+        lines = [header]
+        for key in range(1, 40):
+            fields = _fields(key, '12" PIPE' if key % 3 == 1 else "x")
+            if name != "stray.csv":
+                text = "".join(rng.choice('ab ,"\n') for _ in range(rng.randrange(9)))
+                fields[6] = '"' + text.replace('"', '""') + '"'
+                fields[9] = rng.choice(['5" x 8"', "", "plain", 'end"'])
+            lines += ",".join(fields).split("\n")
+        rows += [(name, i + 1, text) for i, text in enumerate(lines)]
+    ref_good, ref_bad = parse_files(rows)
+    assert len(ref_good) == 4 * 39 and not ref_bad
+    df = spark.createDataFrame(rows, EXPORT_LINES_SCHEMA)
+    for chunk in (1, 2, 3, 100):
+        good, bad = spark_parse(spark, df, chunk_lines=chunk)
+        assert [g[:3] for g in good] == [g[:3] for g in sorted(ref_good, key=str)]
+        assert good == sorted(ref_good, key=str) and bad == []

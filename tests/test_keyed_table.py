@@ -34,3 +34,13 @@ def test_replace_with_combine_adds_and_ignores_unknown_keys(spark, tmp_path):
     table.replace(delta, 1, combine=add)
     table.replace(delta, 1, combine=add)
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 10), (2, 25)]
+
+
+def test_a_table_without_rows_can_be_updated(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ["k"])
+    rows = spark.range(3).select(F.col("id").alias("k"), F.lit(1).alias("v"))
+    table.write_version(rows.limit(0), 0, {})
+    assert table.read().count() == 0 and table.read().columns == ["k", "v"]
+    table.replace(rows, 1)
+    table.replace(rows.filter("k = 1").withColumn("v", F.lit(2)), 2)
+    assert sorted(tuple(r) for r in table.read().select("k", "v").collect()) == [(0, 1), (1, 2), (2, 1)]

@@ -11,7 +11,7 @@ from requestlens.plans import prediction
 
 @pytest.fixture(scope="module")
 def data(spark, sf01):
-    d = prediction.ResponseModelData(spark, sf01)
+    d = prediction.ResponseModelData(prediction.response_feature_rows(spark, sf01))
     yield d
     d.release()
 
@@ -76,3 +76,21 @@ def test_log_label_forest_learns_in_log_space(spark, sf01):
     assert math.isfinite(row["mse_log"]) and math.isfinite(row["mse_seconds"])
     assert row["mse_log"] < row["baseline_mse_log"]
     assert row["test_rows"] > 0
+
+
+def test_tree_counts_share_one_split_and_trees_grow(spark, sf01, data):
+    rows = prediction.forest_tree_count_sweep(spark, sf01).collect()
+    assert [r["num_trees"] for r in rows] == [3, 7, 16]
+    assert len({(r["test_rows"], r["baseline_mse"]) for r in rows}) == 1
+    assert all(r["mse"] < r["baseline_mse"] for r in rows)
+    leaves = [(tree.numNodes + 1) // 2 for tree in data.forest(3).fit(data.train).trees]
+    assert max(leaves) > 8 and all(n <= data.train_rows // ml.MIN_LEAF_ROWS for n in leaves)
+
+
+def test_tuning_marks_the_setting_with_the_least_error(spark, sf01):
+    rows = prediction.forest_tuning(spark, sf01, sizes=(3, 7), depths=(2, 10), folds=2).collect()
+    assert [(r["num_trees"], r["max_depth"]) for r in rows if r["is_best"]] == [
+        min((r["cv_mse"], r["num_trees"], r["max_depth"]) for r in rows)[1:]
+    ]
+    assert len({round(r["cv_mse"]) for r in rows}) == len(rows) == 4
+    assert [r["test_mse"] is not None for r in rows] == [r["is_best"] for r in rows]

@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from requestlens.plans import backlog, counts, feed, prediction, quality, response, stats
+from requestlens.plans import backlog, counts, feed, prediction, quality, response, rowsets, stats
 
 
 def plan_text(df) -> str:
@@ -60,3 +60,15 @@ def test_windows_run_over_aggregates(spark, sf01):
     tree = text.split("\n\n")[0]
     window_at = tree.index("Window")
     assert "HashAggregate" in tree[window_at:]
+
+
+def test_missing_closing_dates_are_filtered_in_the_scan(spark, sf01):
+    text = plan_text(response.agency_name_workload(spark, sf01))
+    filters = next(line for line in text.splitlines() if line.startswith("PushedFilters"))
+    assert "IsNotNull(closed_date)" in filters
+
+
+def test_agency_report_joins_the_lookup_before_reading_dates(spark, sf01):
+    rows = rowsets.service_area_response_rows(spark, sf01)
+    text = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("split(") < text.index("Join LeftSemi")

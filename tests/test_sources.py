@@ -105,3 +105,20 @@ def test_cleanse_ingest_and_correlation_jobs(spark, tmp_path, sf001):
     jobs.main(["correlation", "--tables", sf001, "--output", matrix])
     lines = [r["value"] for r in spark.read.text(matrix).collect()]
     assert sorted(line.split(",")[0] for line in lines) == ["avg_response_seconds", "request_count"]
+
+
+def test_forest_and_cleanse_jobs_read_csv(spark, csv_dir, tmp_path):
+    postal = str(tmp_path / "postal")
+    zip_dimension(spark).write.parquet(postal)
+    # Made-up export rows: enough requests for a training and a test part.
+    lines = [HEADER] + [
+        _line(k, "01/05/2015 12:00:00 AM", f"01/05/2015 0{k % 9 + 1}:00:00 AM", "A", "Alpha", "HEATING", "10451")
+        for k in range(40)
+    ]
+    (tmp_path / "requests.csv").write_text("\n".join(lines) + "\n")
+    csv = str(tmp_path / "requests.csv")
+    jobs.main(["forest", "--csv", csv, "--postal", postal, "--output", str(tmp_path / "mse")])
+    values = [r["value"] for r in spark.read.text(str(tmp_path / "mse")).collect()]
+    assert len(values) == 1 and float(values[0].split(",")[-1]) > 0
+    jobs.main(["cleanse", "--csv", csv, "--postal", postal, "--output", str(tmp_path / "clean")])
+    assert spark.read.parquet(str(tmp_path / "clean" / "typed_requests")).count() == 40
