@@ -74,7 +74,7 @@ def test_near_duplicates_link_texts_by_their_similarity(spark, texts):
     got = {r.doc_id: r for r in near_duplicates(frame(spark, [*texts, (None, "one two")])).collect()}
     assert {i: r.class_id for i, r in got.items() if i} == {
         7: 3, 3: 3, 5: 3, 9: 9, 8: 8, 11: 11, 12: 11, 20: 20, 21: 20, 22: 20, 23: 23, 24: 23, 25: 25, 26: 26,
-    }
+    }
     assert got[None].class_id is None and got[None].kept
     assert got[5].n_links == 1 and got[5].class_size == 3
     left = without_near_duplicates(frame(spark, [*texts, *texts]))
