@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,14 +59,18 @@ def _document_anchors(docs: DataFrame) -> DataFrame:
 
 def _shared_anchors(docs: DataFrame) -> DataFrame:
     """For each document, its anchors that other documents have as well."""
-    anchors = _document_anchors(docs)
+    # Read twice below; a lost part is computed again from the documents.
+    anchors = _document_anchors(docs).persist(StorageLevel.DISK_ONLY)
     shared = (
         anchors.groupBy("anchor")
         .agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
         .filter("least < most")
         .select("anchor")
     )
-    return anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    by_document = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    result = stored(by_document, "anchors")
+    anchors.unpersist()
+    return result
 
 
 def _kept(words: list[bytes], removed: np.ndarray | None = None) -> tuple[int, int, str]:
@@ -215,8 +220,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     64-bit hashes.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    anchors = stored(_shared_anchors(texts), "anchors")
-    found = stored(_stretches(texts.join(anchors, "doc_id", "left")), "stretches")
+    found = stored(_stretches(texts.join(_shared_anchors(texts), "doc_id", "left")), "stretches")
     first = stored(_first_by_stretch(found), "first")
     stretches = found.select("doc_id", "version", F.explode("stretches").alias("s")).select(
         "doc_id", "version", "s.*"
