@@ -20,7 +20,7 @@ MIN_CONTAINMENT = 0.8
 #: Highest accepted chance that no band of the best window retrieves a notice that it holds.
 MISS_CHANCE = 1e-5
 _WORD = re.compile(r"[^\W_]+")
-_FOUND = "license string, containment double, first_word long, n_words long"
+_PASSAGE = ("license", "containment", "first_word", "n_words")
 
 
 def bands_needed(similarity: float, miss_chance: float, rows: int = 1) -> int:
@@ -119,13 +119,12 @@ def scan_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] = NOTICES)
     """
     known = tuple(notices)
 
-    @F.pandas_udf(f"array<struct<{', '.join(':'.join(c.split()) for c in _FOUND.split(', '))}>>")
+    @F.pandas_udf("array<struct<license:string, containment:double, first_word:long, n_words:long>>")
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         index = NoticeIndex(known)
-        names = [c.split()[0] for c in _FOUND.split(", ")]
         for batch in batches:
             yield pd.Series(
-                [[dict(zip(names, p)) for p in index.passages(_shingles(text))] for text in batch], dtype=object
+                [[dict(zip(_PASSAGE, p)) for p in index.passages(_shingles(text))] for text in batch], dtype=object
             )
 
     return docs.select("doc_id", scan("text").alias("licenses")).select(
