@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import duck, spark_rows
 from requestlens.operators import measures, views
-from requestlens.plans import counts, feed, ingest, rowsets
+from requestlens.plans import feed, ingest, rowsets
 from requestlens.sources import tables
 from requestlens.sources.state_table import RequestStateTable
 from requestlens.sources.versioned import VersionedTable
