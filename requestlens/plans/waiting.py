@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from requestlens.functions.dates import seconds_between
 from requestlens.operators import cleanse
 from requestlens.operators import updates as ops
 from requestlens.plans.feed import UNIQUE_UPDATES_SQL
@@ -157,3 +158,59 @@ d AS (SELECT unique_key, feed_status, feed_agency, feed_closed_date,
           AS closed_differs
       FROM service_requests s JOIN f USING (unique_key) GROUP BY ALL)
 SELECT * FROM d WHERE status_differs OR agency_differs OR closed_differs"""
+
+
+_WATCH_END = dt.datetime(cleanse.LAST_YEAR + 1, 1, 1)
+_DAY_SECONDS = 24 * 3600
+
+
+def still_open_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agency, the share of requests still open after each number of days.
+
+    Requests that are open when watching ends at the start of 2017 count as open
+    for as long as they were watched, so recent ones don't distort the curve. The windows
+    run over one row per agency and day, not over requests.
+    """
+    rows = tables.service_requests(spark, tables_dir).select("unique_key", "agency", "created_date", "closed_date")
+    typed = cleanse.with_timestamps(rows)
+    unreadable = ~cleanse.is_missing("closed_date") & F.col("closed_ts").isNull()
+    requests = typed.groupBy("unique_key", "agency").agg(
+        F.min("created_ts").alias("created_ts"),
+        F.max("closed_ts").alias("closed_ts"),
+        F.bool_or(unreadable).alias("unreadable"),
+    )
+    valid = cleanse.created_between(requests).filter(
+        "NOT unreadable AND (closed_ts IS NULL OR closed_ts > created_ts)"
+    )
+    end = F.lit(_WATCH_END).cast("timestamp_ntz")
+    closed = F.coalesce(F.col("closed_ts") < end, F.lit(False))
+    watched = seconds_between(F.col("created_ts"), F.when(closed, F.col("closed_ts")).otherwise(end))
+    days = (
+        valid.select("agency", F.floor(watched / _DAY_SECONDS).cast("int").alias("day"), closed.alias("closed"))
+        .groupBy("agency", "day")
+        .agg(F.count("*").alias("requests"), F.count_if("closed").alias("closed_requests"))
+    )
+    by_day = Window.partitionBy("agency").orderBy("day")
+    at_risk = F.sum("requests").over(Window.partitionBy("agency").orderBy(F.desc("day")))
+    left = days.withColumn("at_risk", at_risk).filter("closed_requests > 0")
+    # A product as a sum of logarithms; it is zero from the day on which the last request closed.
+    survived = left.withColumn("all_closed", F.col("closed_requests") == F.col("at_risk")).withColumn(
+        "log_share", F.when(~F.col("all_closed"), F.log1p(-F.col("closed_requests") / F.col("at_risk")))
+    )
+    share = F.when(F.max("all_closed").over(by_day), F.lit(0.0)).otherwise(F.exp(F.sum("log_share").over(by_day)))
+    return survived.select("agency", "day", "at_risk", "closed_requests", share.alias("share_open"))
+
+
+STILL_OPEN_CURVE_SQL = f"""WITH
+t AS (SELECT unique_key, agency, closed_date, {duck_readable('created_date')} AS c, {duck_readable('closed_date')} AS e
+      FROM service_requests),
+r AS (SELECT unique_key, agency, MIN(c) AS c, MAX(e) AS e FROM t GROUP BY ALL
+      HAVING bool_and(closed_date IS NULL OR closed_date = '' OR e IS NOT NULL)),
+d AS (SELECT agency, COALESCE(e < TIMESTAMP '2017-01-01', FALSE) AS closed,
+             date_diff('second', c, LEAST(e, TIMESTAMP '2017-01-01')) // 86400 AS day
+      FROM r WHERE year(c) BETWEEN 2010 AND 2016 AND (e IS NULL OR e > c)),
+g AS (SELECT agency, day, COUNT(*) AS n, COUNT(*) FILTER (WHERE closed) AS k FROM d GROUP BY ALL),
+s AS (SELECT *, SUM(n) OVER (PARTITION BY agency ORDER BY day DESC) AS at_risk FROM g)
+SELECT agency, day::INTEGER AS day, at_risk::BIGINT AS at_risk, k::BIGINT AS closed_requests,
+       product(1 - k / at_risk) OVER (PARTITION BY agency ORDER BY day)::DOUBLE AS share_open
+FROM s WHERE k > 0"""
