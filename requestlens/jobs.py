@@ -14,10 +14,11 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from requestlens.operators import measures, stats, views
+from requestlens.operators import measures, stats
 from requestlens.operators.cleanse import valid_responses
-from requestlens.plans import rowsets
+from requestlens.plans import demand, refresh, rowsets
 from requestlens.sources import csv_files, sinks, tables
+from requestlens.sources.staged import stored
 
 
 def _inputs(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
@@ -30,31 +31,23 @@ def _inputs(spark: SparkSession, args) -> tuple[DataFrame, DataFrame]:
     return requests, postal
 
 
-def calendar_counts_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
-    """Calendar counts of a request frame."""
-    return views.calendar_counts(rowsets.calendar_rows_of(requests, postal))
-
-
-def hourly_counts_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
-    """Hourly counts of a request frame."""
-    return views.hourly_counts(rowsets.hourly_rows_of(requests, postal))
-
-
-def response_times_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
-    """Mean response time per agency of a request frame."""
-    return measures.mean_response(rowsets.response_rows_of(requests, postal), "agency")
-
-
 def correlation_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
     """Workload and response-time correlation matrix of a request frame."""
     points = measures.mean_response(valid_responses(requests), "agency_name")
     return stats.correlation_matrix(points, "avg_response_seconds", "request_count")
 
 
+def volume_forecast_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
+    """Requests per borough and day, forecast for four weeks."""
+    daily = measures.count_rows(rowsets.calendar_rows_of(requests, postal), "borough", "created_day")
+    return demand.volume_forecast(stored(daily, "daily_counts"), postal)
+
+
 REPORTS = {
-    "calendar-counts": calendar_counts_job,
-    "hourly-counts": hourly_counts_job,
-    "response-times": response_times_job,
+    "calendar-counts": refresh.calendar_counts,
+    "hourly-counts": refresh.hourly_counts,
+    "response-times": refresh.response_times,
+    "volume-forecast": volume_forecast_job,
     "correlation": correlation_job,
 }
 
@@ -62,7 +55,7 @@ REPORTS = {
 def main(argv: list[str] | None = None) -> None:
     """Parse the command line, run one job and write its output."""
     parser = argparse.ArgumentParser(prog="requestlens.jobs")
-    parser.add_argument("job", choices=sorted(REPORTS) + ["forest", "cleanse", "ingest"])
+    parser.add_argument("job", choices=sorted(REPORTS) + ["forest", "export-forest", "cleanse", "ingest", "refresh"])
     parser.add_argument("--tables", help="folder of Parquet tables")
     parser.add_argument("--csv", help="raw export CSV files (path or glob)")
     parser.add_argument("--postal", help="postal lookup Parquet, with --csv")
@@ -81,6 +74,14 @@ def main(argv: list[str] | None = None) -> None:
 
         report = forest_report(feature_rows(*_inputs(spark, args)), num_trees=3)
         sinks.write_metrics(report.select("mse"), args.output)
+    elif args.job == "export-forest":
+        from requestlens.plans.prediction import forest_from_lines
+
+        lines, postal = tables.export_lines(spark, args.tables), tables.postal_areas(spark, args.tables)
+        forest_from_lines(lines, postal, args.output)
+    elif args.job == "refresh":
+        requests, postal = _inputs(spark, args)
+        refresh.refresh_reports(requests, tables.export_lines(spark, args.tables), postal, args.output)
     elif args.job == "cleanse":
         from requestlens.plans.quality import cleanse_export
 

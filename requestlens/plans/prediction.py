@@ -13,6 +13,7 @@ from requestlens.operators import model as ml
 from requestlens.plans import rowsets
 from requestlens.session import run_folder
 from requestlens.sources import exports, sinks, tables
+from requestlens.sources.staged import stored
 
 FEATURE_ROW_COLUMNS = [
     "unique_key", "agency", "agency_name", "complaint_type", "descriptor", "incident_zip",
@@ -131,6 +132,35 @@ def response_time_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+EXPORT_FOREST_COLUMNS = ["record_count", "train_rows", "test_rows", "mse", "baseline_mse"]
+
+
+def forest_from_lines(lines: DataFrame, postal: DataFrame, output: str) -> DataFrame:
+    """Train the 3-tree forest on the requests in raw export files.
+
+    Writes the typed examples to ``output/examples`` and the test error as one
+    line to ``output/mse``. Returns one row: record_count, train_rows, test_rows,
+    mse and baseline_mse.
+    """
+    spark = lines.sparkSession
+    requests, _ = exports.parse_export_lines(lines)
+    requests = stored(requests, "export_requests")
+    examples = feature_rows(requests, postal).fillna("", ml.CATEGORICAL)
+    examples.write.parquet(f"{output}/examples")
+    report = forest_report(spark.read.schema(examples.schema).parquet(f"{output}/examples"), num_trees=3)
+    sinks.write_metrics(report.select("mse"), f"{output}/mse")
+    return report.withColumn("record_count", F.lit(requests.count()).cast("long")).select(*EXPORT_FOREST_COLUMNS)
+
+
+def export_files_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prediction job straight from raw export files."""
+    return forest_from_lines(
+        tables.export_lines(spark, tables_dir),
+        tables.postal_areas(spark, tables_dir),
+        run_folder(spark, "export_files_forest"),
+    )
+
+
 def forest_tree_count_sweep(spark: SparkSession, tables_dir: str, sizes=(3, 7, 16)) -> DataFrame:
     """Test MSE of forests of several sizes on one shared split."""
     data = ResponseModelData(response_feature_rows(spark, tables_dir))
