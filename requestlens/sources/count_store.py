@@ -19,7 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from requestlens.operators import measures
 from requestlens.operators.views import CALENDAR_KEYS
+from requestlens.sources.staged import stored as written
 from requestlens.sources.versioned import list_names, remove
 
 PARTITIONS = ["year", "month"]
@@ -61,11 +63,13 @@ class CalendarCountStore:
         if stored is not None:
             done = stored.filter(F.col("kind") == "day").select(F.col("day").alias("created_day"))
             rows = rows.join(F.broadcast(done), on="created_day", how="left_anti")
-        counts = rows.groupBy(*CALENDAR_KEYS).agg(F.count(F.lit(1)).alias("request_count"))
+        # The requests are read once; counts, days and months all follow from this smaller table.
+        daily = written(measures.count_rows(rows, *CALENDAR_KEYS, "created_day"), "daily_counts")
+        counts = measures.count_rows(daily, *CALENDAR_KEYS)
         counts = counts.select(
             F.lit("count").alias("kind"), F.lit(None).cast("date").alias("day"), *CALENDAR_KEYS, "request_count"
         )
-        days = rows.select(F.col("created_day").alias("day"), *PARTITIONS).distinct()
+        days = daily.select(F.col("created_day").alias("day"), *PARTITIONS).distinct()
         day_rows = days.select(
             F.lit("day").alias("kind"),
             "day",
