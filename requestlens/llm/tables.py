@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from requestlens.session import run_folder
-
 #: ASCII white space; everything between two runs of it is a word.
 SPACE = r"[\x20\x09-\x0D]+"
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,21 +17,3 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
-
-    Later steps then start from files that every executor can read, so losing
-    an executor repeats no earlier work. The shuffle files behind the table are
-    no longer needed and are freed at once.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)

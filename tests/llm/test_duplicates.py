@@ -113,3 +113,15 @@ def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (exact_duplicates, without_exact_duplicates, near_duplicates, remove_repeated_passages):
         assert operator(empty).count() == 0
+
+
+def test_near_copies_are_found_among_texts_with_one_boilerplate(spark):
+    # Texts made up for the test: three quarters of each are the same notice.
+    notice, rows = words(50, 370), []
+    for n in range(40):
+        own = words(100 + n, 130)
+        rows += [(2 * n, " ".join([*notice, *own])), (2 * n + 1, " ".join([*notice, *own[:50], *words(200 + n, 40), *own[90:]]))]
+    shingles = {i: labelled_shingles(t) for i, t in rows}
+    assert all(alignment_similarity(shingles[2 * n], shingles[2 * n + 1]) >= 0.8 for n in range(40))
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(frame(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
