@@ -5,10 +5,16 @@ has occurred before, so that all labelled shingles of a text differ. A sketch
 takes the shingles with the least hashes and keeps them in the order of the
 text. Texts agree on a sketch if they share those shingles in that order, which
 follows their edit similarity.
+
+Texts that agree on a sketch form a bucket. Small buckets are compared pair by
+pair. In a large one every text is compared with a leader, and what the texts
+have besides the leader's shingles splits the bucket into smaller ones, so that
+a passage common to all of them brings no pair together.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -29,6 +35,12 @@ MIN_SIMILARITY = 0.8
 SKETCH_SHINGLES = 4
 SKETCHES = 24
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))
+#: Buckets with at most so many texts that aren't known to be alike are compared pair by pair.
+SMALL_BUCKET = 16
+#: How often buckets are split. What is still large then is compared pair by pair, too.
+SPLITS = 5
+#: Ratio of the lengths that share a band.
+_BAND = math.log(1.02)
 #: Hashes computed at once for long texts.
 _BLOCK = 1 << 16
 
@@ -115,62 +127,147 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(fingerprint, "doc_id long, content binary, sketches array<long>")
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (doc_id, leader) from the buckets of texts that share a sketch.
+def bucket_parts(shingles: np.ndarray, leader: np.ndarray) -> tuple[np.ndarray, list[int], int]:
+    """The parts of its leader's bucket that a text falls in: shingles, bands of length, own band.
 
-    Instead of all pairs of a bucket, each text is compared with the bucket's
-    leader: the text that shares most buckets with others. In a group of near
-    copies that is the text which the copies have most in common with.
+    Two texts that reach ``MIN_SIMILARITY`` share a part. Of n shingles, a text
+    shares at least 0.8 n with the other. Either some of them are missing in the
+    leader: then, with the shingles that the leader lacks in one fixed order, the
+    texts share one that comes before the last needed. Or all are the leader's:
+    then both texts hold 4/9 of their joint length in leader's shingles, which
+    limits the length of the shorter one. It is in its own band, and the longer
+    one is in the bands of all lengths that the shorter one may have.
     """
-    members = texts.select("doc_id", F.posexplode("sketches").alias("sketch", "value"))
-    shared = members.groupBy("sketch", "value").agg(F.count("*").alias("size")).filter("size > 1")
-    members = stored(members.join(shared, ["sketch", "value"]), "buckets")
+    n = len(shingles)
+    known = np.isin(shingles, leader)
+    common = int(known.sum())
+    outside = np.sort(shingles[~known])
+    needed = max(math.ceil(MIN_SIMILARITY * n - 1e-9) - common, 1)
+    shorter = min(n, common * (1 + MIN_SIMILARITY) / MIN_SIMILARITY - n + 1e-9)
+    bands: list[int] = []
+    if shorter >= MIN_SIMILARITY * n - 1e-6:
+        bands = list(range(_band(MIN_SIMILARITY * n - 1e-6), _band(shorter) + 1))
+    return outside[: max(len(outside) - needed + 1, 0)], bands, _band(n)
+
+
+def _band(length: float) -> int:
+    return math.floor(math.log(length) / _BAND)
+
+
+def _candidates(members: DataFrame, split: bool) -> DataFrame:
+    """Pairs (doc_id, leader, split) to compare, from buckets of texts.
+
+    ``members`` has the bucket (base, part), doc_id, ``alike``, true for texts
+    known to be linked with one another, and ``own``, false for texts that are
+    only to be compared with those that have it true. Small buckets give all
+    such pairs. In a large one each text is paired with the leader, the text
+    that shares most buckets with others, and the bucket has to be split after
+    that; without ``split`` it counts as small.
+    """
+    bucket = ["base", "part"]
+    sizes = (
+        members.groupBy(bucket)
+        .agg(
+            F.count("*").alias("size"),
+            F.count_if(~F.col("alike")).alias("loose"),
+            F.count_if("own").alias("owners"),
+        )
+        .filter("size > 1 AND loose > 0 AND owners > 0")
+    )
+    members = stored(members.join(sizes.drop("owners"), bucket), "buckets")
+    large = F.col("loose") > SMALL_BUCKET if split else F.lit(False)
+    small = members.filter(~large).select(*bucket, "doc_id", "alike", "own")
+    others = small.filter("NOT alike").select(*bucket, F.col("doc_id").alias("other"), F.col("own").alias("other_own"))
+    pairs = (
+        small.join(others, bucket)
+        .filter("(own OR other_own) AND (doc_id > other OR alike AND doc_id != other)")
+        .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("leader"))
+        .distinct()
+        .withColumn("split", F.lit(False))
+    )
+    if not split:
+        return pairs
+    members = members.filter(large)
     company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    ranked = members.join(company, "doc_id").select(
+    ranked = members.filter("NOT alike").join(company, "doc_id").select(
         "doc_id",
-        "sketch",
-        "value",
+        *bucket,
         # One number, so that the maximum combines before the shuffle: most company, then least id.
         F.expr("CAST(company AS DECIMAL(18,0)) * 100000000000000000000 - doc_id").alias("rank"),
     )
     leaders = (
-        ranked.groupBy("sketch", "value")
+        ranked.groupBy(bucket)
         .agg(F.max("rank").alias("rank"))
-        .join(ranked.withColumnRenamed("doc_id", "leader"), ["sketch", "value", "rank"])
-        .select("sketch", "value", "leader")
-    )
-    return (
-        members.join(leaders, ["sketch", "value"])
-        .filter("doc_id != leader")
-        .select("doc_id", "leader")
-        .distinct()
+        .join(ranked.withColumnRenamed("doc_id", "leader"), [*bucket, "rank"])
+        .select(*bucket, "leader")
     )
+    led = members.join(leaders, bucket).filter("doc_id != leader").select("doc_id", "leader").distinct()
+    return pairs.union(led.withColumn("split", F.lit(True)))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose whole texts reach the similarity."""
-    needed = pairs.select("doc_id").union(pairs.select("leader")).distinct()
-    # The same join at every size, so that its cost follows the documents.
-    wanted = docs.join(needed.hint("merge"), "doc_id", "left_semi")
-    texts = stored(wanted.dropDuplicates(["doc_id"]), "texts")
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs whose whole texts reach the similarity (``alike``), and those whose bucket
+    is to be split, with the parts that the text falls in."""
 
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, shingles = None, None
         for batch in batches:
-            similarity = []
-            for leader, text, other in zip(batch["leader"], batch["text"], batch["leader_text"]):
+            rows = []
+            for doc_id, leader, split, text, other in zip(
+                batch["doc_id"], batch["leader"], batch["split"], batch["text"], batch["leader_text"]
+            ):
                 if leader != last:
                     last, shingles = leader, labelled_shingles(other)
-                similarity.append(alignment_similarity(labelled_shingles(text), shingles))
-            batch["similarity"] = similarity
-            yield batch.loc[batch["similarity"] >= MIN_SIMILARITY, ["doc_id", "leader", "similarity"]]
+                own = labelled_shingles(text)
+                alike = alignment_similarity(own, shingles) >= MIN_SIMILARITY
+                if split:
+                    outside, bands, band = bucket_parts(own, shingles)
+                    rows.append((doc_id, leader, alike, outside.view(np.int64), bands, band))
+                elif alike:
+                    rows.append((doc_id, leader, alike, None, None, None))
+            out = pd.DataFrame(rows, columns=["doc_id", "leader", "alike", "outside", "bands", "band"])
+            out["band"] = out["band"].astype("Int64")
+            yield out
 
     leaders = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
     return (
         pairs.join(texts, "doc_id")
         .join(leaders, "leader")
-        .mapInPandas(verify, "doc_id long, leader long, similarity double")
+        .mapInPandas(
+            compare, "doc_id long, leader long, alike boolean, outside array<long>, bands array<long>, band long"
+        )
+    )
+
+
+def _links(prints: DataFrame, docs: DataFrame) -> DataFrame:
+    """All pairs (a, b) of texts that share a sketch and reach the similarity, except for pairs
+    that are linked through a leader anyway."""
+    members = prints.select("doc_id", F.posexplode("sketches").alias("base", "part")).select(
+        F.col("base").cast("long"), "part", "doc_id", F.lit(False).alias("alike"), F.lit(True).alias("own")
     )
+    texts, links = None, None
+    for k in range(SPLITS + 1):
+        pairs = stored(_candidates(members, split=k < SPLITS), "pairs")
+        if texts is None:
+            needed = pairs.select("doc_id").union(pairs.select("leader")).distinct()
+            # The same join at every size, so that its cost follows the documents.
+            wanted = docs.join(needed.hint("merge"), "doc_id", "left_semi")
+            texts = stored(wanted.dropDuplicates(["doc_id"]), "texts")
+        compared = stored(_compared(pairs, texts), "links")
+        found = compared.filter("alike").select(
+            F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")
+        )
+        links = found if links is None else links.union(found)
+        led = compared.filter("band IS NOT NULL")
+        if led.isEmpty():
+            break
+        row = [F.col("leader").alias("base"), "part", "doc_id", "alike"]
+        members = (
+            led.withColumn("part", F.explode("outside"))
+            .select(*row, F.lit(True).alias("own"))
+            .union(led.withColumn("part", F.explode("bands")).select(*row, (F.col("part") == F.col("band")).alias("own")))
+        )
+    return links.distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -198,11 +295,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .select("doc_id", "sketches")
         .dropDuplicates(["doc_id"])
     )
-    links = stored(_verified(stored(_candidates(distinct), "pairs"), texts), "links")
-    classes = connected_components(links.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
-    degree = (
-        links.select("doc_id").union(links.select("leader")).groupBy("doc_id").agg(F.count("*").alias("n_links"))
-    )
+    links = stored(_links(distinct, texts), "links")
+    classes = connected_components(links)
+    ends = links.select(F.col("a").alias("doc_id")).union(links.select("b"))
+    degree = ends.groupBy("doc_id").agg(F.count("*").alias("n_links"))
     by_text = (
         first.join(classes, F.col("first_id") == F.col("node"), "left")
         .join(degree, F.col("first_id") == F.col("doc_id"), "left")

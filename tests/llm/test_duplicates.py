@@ -4,11 +4,19 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from requestlens.llm.exact import exact_duplicates, without_exact_duplicates
-from requestlens.llm.near import alignment_similarity, labelled_shingles, near_duplicates, without_near_duplicates
+from requestlens.llm.near import (
+    alignment_similarity,
+    bucket_parts,
+    labelled_shingles,
+    near_duplicates,
+    without_near_duplicates,
+)
 from requestlens.llm.passages import remove_repeated_passages
+from requestlens.llm.words import mixed
 
 SCHEMA = "doc_id long, text string, content string, kept string, n_chars long"
 
@@ -125,3 +133,30 @@ def test_near_copies_are_found_among_texts_with_one_boilerplate(spark):
     assert all(alignment_similarity(shingles[2 * n], shingles[2 * n + 1]) >= 0.8 for n in range(40))
     got = {r["doc_id"]: r["class_id"] for r in near_duplicates(frame(spark, rows)).collect()}
     assert got == {i: i - i % 2 for i, _ in rows}
+
+
+def test_near_copies_are_found_in_buckets_led_by_another_text(spark):
+    # Texts made up for the test: 174 of their 204 words are one notice, so nearly all share buckets.
+    notice, rows = words(50, 174), []
+    for n in range(300):
+        own = words(1000 + n, 30)
+        rows += [(2 * n, " ".join([*notice, *own])), (2 * n + 1, " ".join([*notice, *own[:14], *words(2000 + n, 16)]))]
+    shingles = {i: labelled_shingles(t) for i, t in rows}
+    assert all(alignment_similarity(shingles[2 * n], shingles[2 * n + 1]) >= 0.8 for n in range(300))
+    assert alignment_similarity(shingles[0], shingles[2]) < 0.8
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(frame(spark, rows)).collect()}
+    assert got == {i: i - i % 2 for i, _ in rows}
+
+
+def test_similar_texts_share_a_part_of_their_bucket():
+    rng, similar = random.Random(3), 0
+    for _ in range(3000):
+        leader = list(range(rng.randrange(10, 60)))
+        first = leader[rng.randrange(5) : len(leader) - rng.randrange(9)] + rng.sample(range(100, 130), rng.randrange(12))
+        second = [x for x in first if rng.random() > 0.08] + rng.sample(range(200, 230), rng.randrange(4))
+        a, b, c = (mixed(np.array(x, dtype=np.uint64)) for x in (first, second, leader))
+        if alignment_similarity(a, b) >= 0.8:
+            similar += 1
+            (x, bands_x, own_x), (y, bands_y, own_y) = bucket_parts(a, c), bucket_parts(b, c)
+            assert set(x.tolist()) & set(y.tolist()) or set(bands_x) & set(bands_y) & {own_x, own_y}
+    assert similar > 1000
