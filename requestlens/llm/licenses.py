@@ -85,22 +85,28 @@ class NoticeIndex:
                         found.add(notice)
         return found
 
-    def passages(self, shingles: np.ndarray) -> Iterator[tuple[str, float, int, int]]:
-        """(name, containment, first word, words) of each passage that holds a notice."""
+    def passages(self, shingles: np.ndarray) -> list[tuple[str, float, int, int]]:
+        """(name, containment, first word, words) of each passage that holds a notice.
+
+        Related notices share most of their wording. Where passages overlap, the
+        one that holds most shingles of its notice stays, then the shortest.
+        """
+        found = []
         for k in sorted(self.candidates(shingles)):
-            name, wanted = self.notices[k]
+            wanted = self.notices[k][1]
             places = np.flatnonzero(np.isin(shingles, wanted))
-            window = self.window(k)
-            start = 0
-            while start < len(places):
-                end = int(np.searchsorted(places, places[start] + window))
-                share = len(np.unique(shingles[places[start:end]])) / len(wanted)
-                if share >= MIN_CONTAINMENT:
-                    first, last = int(places[start]), int(places[end - 1])
-                    yield name, share, first, last - first + SHINGLE_WORDS
-                    start = end
-                else:
-                    start += 1
+            ends = np.searchsorted(places, places + self.window(k))
+            for start, end in enumerate(ends):
+                if end - start >= MIN_CONTAINMENT * len(wanted):
+                    held, at = np.unique(shingles[places[start:end]], return_index=True)
+                    if len(held) >= MIN_CONTAINMENT * len(wanted):
+                        first, last = int(places[start]), int(places[start + at.max()])
+                        found.append((-len(held), last - first + SHINGLE_WORDS, first, k))
+        kept: list[tuple[int, int, int, float]] = []
+        for held, n_words, first, k in sorted(found):
+            if all(first >= f + n or f >= first + n_words for _, f, n, _ in kept):
+                kept.append((k, first, n_words, -held / len(self.notices[k][1])))
+        return [(self.notices[k][0], share, first, n_words) for k, first, n_words, share in sorted(kept)]
 
 
 def scan_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -108,8 +114,8 @@ def scan_licenses(docs: DataFrame, notices: Iterable[tuple[str, str]] = NOTICES)
 
     Windows over the text retrieve notices by MinHash bands; a passage counts if
     it holds at least 0.8 of the notice's five-word shingles, which is tested
-    exactly. Case and punctuation don't matter; notices under five words are
-    never found.
+    exactly. Where passages overlap, only the best match counts. Case and
+    punctuation don't matter; notices under five words are never found.
 
     Returns one row per document: doc_id, n_licenses (distinct), and
     ``licenses``, an array of license, containment, first_word and n_words in

@@ -126,3 +126,12 @@ def test_licenses_are_found_whole_and_nearly_whole(spark):
     assert [x.license for x in got[2]] == [name] and 0.8 <= got[2][0].containment < 1
     assert got[3] == got[4] == got[6] == [] and [x.license for x in got[5]] == ["MIT"]
     assert (1 - 0.5) ** bands_needed(0.5, 1e-3) <= 1e-3
+
+
+def test_each_notice_is_found_as_its_own_licence_alone(spark):
+    rows = [(k, f"{PROSE} {notice} {PROSE}") for k, (_, notice) in enumerate(NOTICES)]
+    gpl = [notice for name, notice in NOTICES if name in ("GPL-3.0", "GPL-2.0") and "free software" in notice]
+    got = {r.doc_id: r.licenses for r in scan_licenses(docs(spark, [*rows, (100, " ".join(gpl))])).collect()}
+    assert [[x.license for x in got[k]] for k, _ in rows] == [[name] for name, _ in NOTICES]
+    assert {"LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "CC-BY-SA-4.0"} <= {name for name, _ in NOTICES}
+    assert [x.license for x in got[100]] == ["GPL-3.0", "GPL-2.0"]
