@@ -44,9 +44,9 @@ def _byte_of_character() -> dict[str, int]:
 def text_encoder(vocabulary: str) -> Callable[[str], list[int]]:
     """A function from text to ids for a byte-level vocabulary file's content (JSON).
 
-    The ids are those of ``tokenizers``, with special tokens read as plain
-    text. Most texts go through an encoder that yields the same ids several
-    times faster.
+    The ids are those of ``tokenizers``: where a text spells out an added token,
+    it gets that token's id. Texts without any go through an encoder that yields
+    the same ids several times faster.
     """
     bytes_of = _byte_of_character()
     model = json.loads(vocabulary)
@@ -60,10 +60,10 @@ def text_encoder(vocabulary: str) -> Callable[[str], list[int]]:
         "vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     slow = Tokenizer.from_str(vocabulary)
-    slow.encode_special_tokens = True
+    added = re.compile("|".join(map(re.escape, special)) or r"(?!)")
 
     def encode(text: str) -> list[int]:
-        if len(text) >= 5000 and _LONG_SPACE.search(text):
+        if added.search(text) or (len(text) >= 5000 and _LONG_SPACE.search(text)):
             return slow.encode(text, add_special_tokens=False).ids
         return fast.encode_ordinary(text)
 

@@ -84,7 +84,6 @@ def test_packing_is_gapless_and_keeps_all_ids(spark):
     table = docs(spark, [*texts.items(), (8, "short")])
     got = pack_documents(table, VOCABULARY).toPandas()
     reference = Tokenizer.from_file(VOCABULARY)
-    reference.encode_special_tokens = True
     for doc_id, text in texts.items():
         ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
         for r in got[got.doc_id == doc_id].itertuples():
@@ -101,8 +100,7 @@ def test_encoder_agrees_with_the_tokenizer_on_odd_text():
     with open(VOCABULARY, encoding="utf-8") as f:
         encode = text_encoder(f.read())
     reference = Tokenizer.from_file(VOCABULARY)
-    reference.encode_special_tokens = True
-    for text in ("it's  a\n\n test ", "naïve 北京 🙂‍", "\x00\x7f\xa0 x", "a" * 9000, "1234 5,6"):
+    for text in ("it's  a\n\n test ", "naïve 北京 🙂‍", "\x00\x7f\xa0 x", "a" * 9000, "1234 5,6", "a<|endoftext|>b"):
         assert encode(text) == reference.encode(text, add_special_tokens=False).ids
 
 
