@@ -13,10 +13,11 @@ from requestlens.sources.count_store import CalendarCountStore
 
 
 def calendar_request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The calendar count job: counts, writes one report file, reads it back."""
+    """The calendar count job: counts, writes the report from all tasks, reads it back."""
     out = run_folder(spark, "calendar_request_counts")
     result = views.calendar_counts(rowsets.calendar_rows(spark, tables_dir))
-    sinks.write_report(result, out)
+    # Seven keys hardly shrink the rows, so one task would write nearly the whole table.
+    sinks.write_report(result, out, single_file=False)
     return sinks.read_report(spark, out, like=result)
 
 

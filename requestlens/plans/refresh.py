@@ -105,7 +105,8 @@ def refresh_reports(requests: DataFrame, lines: DataFrame, postal: DataFrame, ou
     for name, report in REPORTS.items():
         path = f"{output}/reports/{name}/{run}"
         result = report(everything, postal)
-        sinks.write_report(result, path)
+        # The calendar counts have nearly as many rows as the table; the others are small.
+        sinks.write_report(result, path, single_file=name != "calendar_request_counts")
         total = sinks.read_report(spark, path, like=result).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("group_rows"),

@@ -72,3 +72,12 @@ def test_agency_report_joins_the_lookup_before_reading_dates(spark, sf01):
     rows = rowsets.service_area_response_rows(spark, sf01)
     text = rows._jdf.queryExecution().optimizedPlan().toString()
     assert text.index("split(") < text.index("Join LeftSemi")
+
+
+def test_calendar_counts_are_written_by_several_tasks(spark, sf001):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        assert len(counts.calendar_request_counts(spark, sf001).inputFiles()) > 1
+    finally:
+        spark.conf.unset(setting)
