@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from requestlens.llm import (
     exact,
     extraction,
+    fingerprints,
     languages,
     licenses,
     mixing,
@@ -18,6 +19,7 @@ from requestlens.llm import (
     passages,
     perspectives,
     quality,
+    whitening,
 )
 from requestlens.llm.tables import table
 
@@ -91,3 +93,17 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document, and the documents reached over close fingerprints."""
+    return fingerprints.fingerprint_components(table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight leading components, with variance one each.
+
+    ``deviation`` is null where it is too large for a long, from millions of vectors on.
+    """
+    whitened = whitening.whiten(table(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
