@@ -5,7 +5,7 @@
 
 Input is either a folder of Parquet tables (``--tables``) or raw export CSV
 files (``--csv``, bound by position) with the postal lookup (``--postal``).
-Reports are written as one unordered file.
+Reports are written as one unordered file, those that grow with the requests as several.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from requestlens.operators import measures, stats
 from requestlens.operators.cleanse import valid_responses
-from requestlens.plans import demand, refresh, rowsets
+from requestlens.plans import demand, refresh, rowsets, workload
 from requestlens.sources import csv_files, sinks, tables
 from requestlens.sources.staged import stored
 
@@ -43,13 +43,21 @@ def volume_forecast_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
     return demand.volume_forecast(stored(daily, "daily_counts"), postal)
 
 
+def backlog_job(requests: DataFrame, postal: DataFrame) -> DataFrame:
+    """The backlog that each request met at its agency."""
+    return workload.backlog_at_creation(requests)
+
+
 REPORTS = {
+    "agency-backlog": backlog_job,
     "calendar-counts": refresh.calendar_counts,
     "hourly-counts": refresh.hourly_counts,
     "response-times": refresh.response_times,
     "volume-forecast": volume_forecast_job,
     "correlation": correlation_job,
 }
+#: Reports whose rows grow with the requests; all tasks write them.
+LARGE_REPORTS = {"agency-backlog", "calendar-counts"}
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -68,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
         requests, postal = _inputs(spark, args)
         result = REPORTS[args.job](requests, postal)
         fmt = "text" if args.job == "correlation" else args.format
-        sinks.write_report(result, args.output, fmt=fmt)
+        sinks.write_report(result, args.output, fmt=fmt, single_file=args.job not in LARGE_REPORTS)
     elif args.job == "forest":
         from requestlens.plans.prediction import feature_rows, forest_report
 

@@ -232,3 +232,36 @@ def channel_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 CHANNEL_RESPONSE_TIMES_SQL = rowsets.RESPONSE_ROWS_SQL + """
 SELECT open_data_channel_type, agency, AVG(response_seconds)::DOUBLE AS avg_response_seconds,
        COUNT(*)::BIGINT AS request_count FROM rsp GROUP BY ALL"""
+
+
+def response_gap_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per postal code, how long its requests wait compared with the same kinds in the whole city.
+
+    A request's expected time is the mean of its agency and complaint type.
+    Requests are added up per postal code, agency and type first, so that a
+    kind's window holds one row per postal code.
+    """
+    kind = ["agency", "complaint_type"]
+    groups = (
+        rowsets.response_rows(spark, tables_dir)
+        .groupBy("incident_zip", "borough", *kind)
+        .agg(F.count("*").alias("requests"), F.sum("response_seconds").alias("seconds"))
+    )
+    city = Window.partitionBy(*kind)
+    expected = F.col("requests") * F.sum("seconds").over(city) / F.sum("requests").over(city)
+    return (
+        groups.withColumn("expected", expected)
+        .groupBy("incident_zip", "borough")
+        .agg(
+            F.sum("requests").alias("request_count"),
+            (F.sum("expected") / F.sum("requests")).alias("expected_seconds"),
+            (F.sum("seconds") / F.sum("expected")).alias("wait_ratio"),
+        )
+    )
+
+
+RESPONSE_GAP_BY_AREA_SQL = rowsets.RESPONSE_ROWS_SQL + """,
+k AS (SELECT agency, complaint_type, AVG(response_seconds) AS usual FROM rsp GROUP BY ALL)
+SELECT incident_zip, borough, COUNT(*)::BIGINT AS request_count, AVG(usual)::DOUBLE AS expected_seconds,
+       (AVG(response_seconds) / AVG(usual))::DOUBLE AS wait_ratio
+FROM rsp JOIN k USING (agency, complaint_type) GROUP BY incident_zip, borough"""
