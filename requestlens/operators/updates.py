@@ -99,15 +99,6 @@ def reopenings(updates: DataFrame) -> DataFrame:
     )
 
 
-def update_summary(updates: DataFrame) -> DataFrame:
-    """Per request: distinct updates applied and the last one's fields."""
-    u = unique_updates(updates)
-    return u.groupBy("unique_key").agg(
-        F.count(F.lit(1)).alias("update_count"),
-        last_event("status", "agency", "closed_date").alias("last"),
-    )
-
-
 def base_state(requests: DataFrame) -> DataFrame:
     """Per request key, the export row that best describes its state.
 
@@ -133,17 +124,3 @@ def base_state(requests: DataFrame) -> DataFrame:
 
 
 STATE_COLUMNS = ["unique_key", "status", "agency", "closed_date", "update_count", "last_update_ts"]
-
-
-def merge_state(base: DataFrame, summary: DataFrame) -> DataFrame:
-    """Overlay per-request update summaries on the base state; other keys are ignored."""
-    joined = base.join(summary, on="unique_key", how="left")
-    has = F.col("last").isNotNull()
-    return joined.select(
-        "unique_key",
-        F.when(has, F.col("last.status")).otherwise(F.col("status")).alias("status"),
-        F.when(has, F.col("last.agency")).otherwise(F.col("agency")).alias("agency"),
-        F.when(has, F.col("last.closed_date")).otherwise(F.col("closed_date")).alias("closed_date"),
-        F.coalesce(F.col("update_count"), F.lit(0)).cast("long").alias("update_count"),
-        F.col("last.ts").alias("last_update_ts"),
-    )

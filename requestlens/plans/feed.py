@@ -109,11 +109,11 @@ def latest_request_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current status, agency and closing date per request, after the whole feed.
 
     Builds a request-state table from the export, upserts the feed into it and
-    reads the committed state back.
+    reads the state back.
     """
     table = RequestStateTable(spark, run_folder(spark, "request_state"))
     table.initialize(tables.service_requests(spark, tables_dir))
-    table.upsert(tables.request_updates(spark, tables_dir), version=1)
+    table.upsert(tables.request_updates(spark, tables_dir), batch=1)
     return table.current()
 
 

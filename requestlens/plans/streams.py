@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from requestlens.plans.rowsets import duck_readable
 from requestlens.session import run_folder
 from requestlens.sources import tables
 from requestlens.sources.state_table import RequestStateTable
@@ -66,6 +67,29 @@ def stream_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_open_backlog(spark, f"{folder}/sink")
 
 
+def stream_address_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of complaints per address, kept by a stream over the request table."""
+    folder = run_folder(spark, "stream_address_bursts")
+    postal = tables.postal_areas(spark, tables_dir)
+    q = jobs.start_address_bursts(
+        _stream(spark, tables_dir, "service_requests"), postal, f"{folder}/sink", f"{folder}/checkpoint"
+    )
+    q.awaitTermination()
+    return jobs.read_address_bursts(spark, f"{folder}/sink")
+
+
+ADDRESS_BURSTS_SQL = f"""WITH
+t AS (SELECT p.borough, incident_address, unique_key, complaint_type, {duck_readable('created_date')} AS c
+      FROM service_requests s JOIN postal_areas p ON s.incident_zip = p.zip WHERE trim(incident_address) <> ''),
+m AS (SELECT *, c < LAG(c) OVER (PARTITION BY borough, incident_address ORDER BY c) + INTERVAL 24 HOUR AS goes_on
+      FROM t WHERE c IS NOT NULL),
+n AS (SELECT *, SUM(CASE WHEN goes_on THEN 0 ELSE 1 END)
+             OVER (PARTITION BY borough, incident_address ORDER BY c ROWS UNBOUNDED PRECEDING) AS burst FROM m)
+SELECT borough, incident_address, MIN(c)::TIMESTAMPTZ AS from_ts, MAX(c)::TIMESTAMPTZ AS to_ts,
+       COUNT(DISTINCT unique_key)::BIGINT AS request_count, COUNT(DISTINCT complaint_type)::BIGINT AS complaint_types
+FROM n GROUP BY borough, incident_address, burst"""
+
+
 def stream_request_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The request-state table kept by streaming upserts of the change feed."""
     folder = run_folder(spark, "stream_request_upsert")

@@ -99,7 +99,3 @@ class CalendarCountStore:
             .parquet(self.path)
         )
         remove(self.spark, staging)
-
-    def merge_day(self, rows: DataFrame, day) -> None:
-        """Merge the rows of one creation day."""
-        self.merge(rows.filter(F.col("created_day") == F.lit(day).cast("date")))

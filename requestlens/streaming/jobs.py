@@ -13,18 +13,25 @@ stop, which is how a scheduled incremental job runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from requestlens.operators import measures, views
+from requestlens.operators import cleanse, measures, views
 from requestlens.operators import updates as ops
+from requestlens.operators.addresses import ADDRESS, with_address
+from requestlens.operators.bursts import complaint_bursts
 from requestlens.plans import rowsets
 from requestlens.sources import exports
-from requestlens.sources.keyed_table import KeyedTable
+from requestlens.sources.bucketed import BucketedTable, replacing
+from requestlens.sources.staged import stored
 from requestlens.sources.state_table import RequestStateTable
 from requestlens.sources.versioned import VersionedTable
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = (
@@ -96,58 +103,80 @@ def start_windowed_update_counts(
     return _start(counts, "update", merge, checkpoint, available_now)
 
 
+def _backlog_table(spark: SparkSession, sink: str) -> BucketedTable:
+    return BucketedTable(spark, sink, "unique_key long, status string, agency string", ["unique_key"])
+
+
 def start_open_backlog(
     updates: DataFrame, sink: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Requests currently open per agency, from each request's last event.
+    """Keep the last status and agency of each request, from which the open backlog is counted.
 
     The streaming state holds one last event per request (a ``max`` over
-    ``(update_ts, update_id)``), so late events apply in event order. Each
-    micro-batch replaces the changed requests in a keyed per-request table,
-    which rewrites only their hash buckets, and moves the per-agency counts by
-    the difference between each changed request's old and new state.
+    ``(update_ts, update_id)``), so late and repeated events apply in event order.
+    Each micro-batch replaces the changed requests in the table at ``sink``.
     """
-    spark = updates.sparkSession
-    requests_table = KeyedTable(spark, f"{sink}/requests", ["unique_key"])
-    counts_table = VersionedTable(spark, f"{sink}/counts")
+    table = _backlog_table(updates.sparkSession, sink)
     last = (
-        updates.dropDuplicates(["update_id"])
-        .groupBy("unique_key")
+        updates.groupBy("unique_key")
         .agg(ops.last_event("status", "agency").alias("last"))
-        .select("unique_key", F.col("last.status").alias("status"), F.col("last.agency").alias("agency"))
+        .select("unique_key", "last.status", "last.agency")
     )
 
-    def contribution(rows: DataFrame, sign: int) -> DataFrame:
-        is_open = F.col("status") != F.lit("Closed")
-        return rows.filter(is_open).groupBy("agency").agg((F.count(F.lit(1)) * sign).alias("d"))
-
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Written once, as the steps below read it several times.
-        changes = f"{sink}/changes/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(changes)
-        df = spark.read.schema(batch.schema).parquet(changes)
-        prev_version = requests_table.latest_before(batch_id)
-        deltas = contribution(df, 1)
-        if prev_version is not None:
-            old = requests_table.rows_for(df, prev_version)
-            if old is not None:
-                deltas = deltas.unionByName(contribution(old, -1))
-        prev_counts_version = counts_table.latest_before(batch_id)
-        if prev_counts_version is not None:
-            deltas = deltas.unionByName(
-                counts_table.read(prev_counts_version).select("agency", F.col("open_requests").alias("d"))
-            )
-        counts = deltas.groupBy("agency").agg(F.sum("d").cast("long").alias("open_requests"))
-        counts_table.write(counts, batch_id)
-        requests_table.replace(df, batch_id)
+        table.merge(batch, batch_id, replacing("unique_key"))
 
     return _start(last, "update", merge, checkpoint, available_now)
 
 
 def read_open_backlog(spark: SparkSession, sink: str) -> DataFrame:
-    """The published backlog: agencies with at least one open request."""
-    counts = VersionedTable(spark, f"{sink}/counts").read()
-    return counts.filter(F.col("open_requests") > 0)
+    """Open requests per agency; agencies without any are absent."""
+    requests = _backlog_table(spark, sink).rows()
+    return requests.filter("status != 'Closed'").groupBy("agency").agg(F.count("*").alias("open_requests"))
+
+
+_COMPLAINTS = "borough string, incident_address string, created_ts timestamp, unique_key long, complaint_type string"
+_BURSTS = "borough string, incident_address string, from_ts timestamp, to_ts timestamp, request_count long, complaint_types long"
+
+
+def start_address_bursts(
+    requests: DataFrame, postal: DataFrame, sink: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Bursts of complaints per address, kept current as request rows arrive in any order.
+
+    Each micro-batch adds its rows to the complaints seen so far and computes the
+    bursts of its addresses anew, so a late row joins its burst or joins two into
+    one. Both steps give the same tables when a batch is repeated.
+    """
+    spark = requests.sparkSession
+    complaints = BucketedTable(spark, f"{sink}/complaints", _COMPLAINTS, ADDRESS)
+    bursts = BucketedTable(spark, f"{sink}/bursts", _BURSTS, ADDRESS)
+    rows = cleanse.with_created_ts(
+        with_address(
+            requests.select("unique_key", "complaint_type", "created_date", "incident_zip", "incident_address"), postal
+        )
+    ).filter("created_ts IS NOT NULL")
+    # Wall-clock texts count as UTC.
+    utc = F.timestamp_micros((F.col("created_ts") - F.lit(_EPOCH).cast("timestamp_ntz")).cast("long") * 1_000_000)
+    rows = rows.withColumn("created_ts", utc).select(*ADDRESS, "created_ts", "unique_key", "complaint_type")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = stored(batch.distinct(), "complaints")
+        complaints.merge(batch, batch_id, lambda old, new: old.unionByName(new).distinct())
+        changed = batch.select(*ADDRESS).distinct()
+
+        def computed_anew(old: DataFrame, new: DataFrame) -> DataFrame:
+            unchanged = old.join(new, ADDRESS, "left_anti")
+            return unchanged.unionByName(complaint_bursts(complaints.rows().join(new, ADDRESS, "left_semi")))
+
+        bursts.merge(changed, batch_id, computed_anew)
+
+    return _start(rows, "append", merge, checkpoint, available_now)
+
+
+def read_address_bursts(spark: SparkSession, sink: str) -> DataFrame:
+    """All bursts found so far."""
+    return BucketedTable(spark, f"{sink}/bursts", _BURSTS, ADDRESS).rows()
 
 
 def start_request_upsert(
@@ -156,13 +185,12 @@ def start_request_upsert(
     """Apply the change feed to a request-state table, one upsert per micro-batch.
 
     Repeated deliveries are dropped by the stream's own de-duplication state
-    (partitioned by update id). Batch ``n`` becomes state version ``n + 1``,
-    computed from the newest committed version before it, so a replayed batch
-    changes nothing.
+    (partitioned by update id). The table knows the batches it has applied, so a
+    repeated one changes nothing.
     """
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        state.upsert(df, version=batch_id + 1, skip_applied=False)
+        state.upsert(df, batch_id + 1, skip_applied=False)
 
     return _start(updates.dropDuplicates(["update_id"]), "append", upsert, checkpoint, available_now)
 

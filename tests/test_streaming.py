@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import duck, spark_rows
+from conftest import assert_same_rows, duck, spark_rows
 from requestlens.operators import measures, views
-from requestlens.plans import feed, ingest, rowsets
+from requestlens.plans import feed, ingest, rowsets, streams
 from requestlens.sources import tables
 from requestlens.sources.state_table import RequestStateTable
 from requestlens.sources.versioned import VersionedTable
@@ -105,6 +105,18 @@ def test_feed_jobs_survive_restart(spark, sf01, work):
     assert spark_rows(state.current()) == spark_rows(feed.latest_request_state(spark, sf01))
 
 
+def test_address_bursts_survive_restart_and_late_rows(spark, sf01, work):
+    # Rows arrive by request text, so nearly all of them come late and many join two bursts.
+    req = tables.service_requests(spark, sf01)
+    postal = tables.postal_areas(spark, sf01)
+    sink = os.path.join(work, "sink")
+    run_in_two_parts(
+        spark, req, tables.SERVICE_REQUESTS_SCHEMA, "resolution_description",
+        lambda s: jobs.start_address_bursts(s, postal, sink, os.path.join(work, "ck")), work,
+    )
+    assert_same_rows(jobs.read_address_bursts(spark, sink), duck(sf01), streams.ADDRESS_BURSTS_SQL)
+
+
 def test_export_ingest_survives_restart(spark, sf01, work):
     lines = tables.export_lines(spark, sf01)
     sink, ck = os.path.join(work, "sink"), os.path.join(work, "ck")
@@ -127,11 +139,11 @@ def test_state_upsert_is_idempotent(spark, sf01, work):
     state = RequestStateTable(spark, work)
     state.initialize(tables.service_requests(spark, sf01))
     upd = tables.request_updates(spark, sf01)
-    state.upsert(upd, version=1)
+    state.upsert(upd, batch=1)
     first = spark_rows(state.current())
-    state.upsert(upd, version=2)
+    state.upsert(upd, batch=2)
     assert spark_rows(state.current()) == first
-    state.upsert(upd, version=1)
+    state.upsert(upd, batch=1)
     assert spark_rows(state.current()) == first
 
 
