@@ -9,7 +9,9 @@ follows their edit similarity.
 Texts that agree on a sketch form a bucket. Small buckets are compared pair by
 pair. In a large one every text is compared with a leader, and what the texts
 have besides the leader's shingles splits the bucket into smaller ones, so that
-a passage common to all of them brings no pair together.
+a passage common to all of them brings no pair together. Texts that are connected
+already are not compared again, so the pairs follow the texts and not the square
+of a group of variants.
 """
 
 from __future__ import annotations
@@ -32,15 +34,18 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 #: Shingles in a sketch, and sketches. Two texts of similarity 0.8 share a sketch with a chance of
 #: 0.8^4, about 0.41; that they share none of 24 has a chance of 3 in a million.
+#: Just above ``SHORT_TEXT`` shingles it is 1 in 100,000.
 SKETCH_SHINGLES = 4
 SKETCHES = 24
+#: Texts with at most so many shingles are also in the bucket of each one, as few of their sketches agree.
+SHORT_TEXT = 10
 _SEEDS = mixed(np.arange(1, SKETCHES + 1, dtype=np.uint64))
-#: Buckets with at most so many texts that aren't known to be alike are compared pair by pair.
-SMALL_BUCKET = 16
+#: Up to so many texts of a bucket are compared with all others if only they can be in new pairs.
+FEW_TEXTS = 32
 #: How often buckets are split. What is still large then is compared pair by pair, too.
 SPLITS = 5
 #: Ratio of the lengths that share a band.
-_BAND = math.log(1.02)
+_BAND = math.log(1.005)
 #: Hashes computed at once for long texts.
 _BLOCK = 1 << 16
 
@@ -111,6 +116,13 @@ def alignment_similarity(a: np.ndarray, b: np.ndarray) -> float:
     return aligned / (len(a) + len(b) - aligned)
 
 
+def _buckets(text: str | None) -> np.ndarray:
+    """The first buckets of a text: its sketches, and its shingles if it has few."""
+    shingles = labelled_shingles(text)
+    found = sketches(shingles)
+    return np.append(found, shingles) if len(shingles) <= SHORT_TEXT else found
+
+
 def _fingerprints(docs: DataFrame) -> DataFrame:
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -120,7 +132,7 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
                     "content": [
                         xxhash.xxh3_128_digest(b" ".join(split_words(text))) for text in batch["text"]
                     ],
-                    "sketches": [sketches(labelled_shingles(text)).view(np.int64) for text in batch["text"]],
+                    "sketches": [_buckets(text).view(np.int64) for text in batch["text"]],
                 }
             )
 
@@ -154,67 +166,77 @@ def _band(length: float) -> int:
     return math.floor(math.log(length) / _BAND)
 
 
-def _candidates(members: DataFrame, split: bool) -> DataFrame:
-    """Pairs (doc_id, leader, split) to compare, from buckets of texts.
-
-    ``members`` has the bucket (base, part), doc_id, ``alike``, true for texts
-    known to be linked with one another, and ``own``, false for texts that are
-    only to be compared with those that have it true. Small buckets give all
-    such pairs. In a large one each text is paired with the leader, the text
-    that shares most buckets with others, and the bucket has to be split after
-    that; without ``split`` it counts as small.
+def _candidates(members: DataFrame, classes: DataFrame | None, split: bool) -> DataFrame:
+    """Pairs (doc_id, leader, group) to compare, from buckets of texts.
+
+    ``members`` has the bucket (base, part), doc_id, the number of its ``parts``, and
+    ``own``, false for texts that are only to be compared with those that have it
+    true. Buckets of one base may get one leader. ``classes`` (node,
+    component) tells what is connected already; such pairs are left out. If few
+    texts of a bucket are outside its main class or few are ``own``, these are
+    paired with all others.
+    Other buckets have to be split: their texts are paired with a leader and carry the
+    ``group`` to split. The leader is the text in most company for its parts among
+    those of the base that share a bucket with the texts or with a neighbour, so
+    that a group of variants gets one close to its middle. Without ``split`` all
+    buckets give pairs.
     """
     bucket = ["base", "part"]
+    known = F.lit(None).cast("long")
+    if classes is not None:
+        members, known = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left"), F.col("component")
+    members = members.select(*bucket, "doc_id", "own", "parts", F.coalesce(known, F.col("doc_id")).alias("class"))
+    by_class = members.groupBy(*bucket, "class").agg(F.count("*").alias("n"), F.count_if("own").alias("owners"))
     sizes = (
-        members.groupBy(bucket)
+        by_class.groupBy(bucket)
         .agg(
-            F.count("*").alias("size"),
-            F.count_if(~F.col("alike")).alias("loose"),
-            F.count_if("own").alias("owners"),
+            F.sum("n").alias("size"),
+            (F.sum("n") - F.max("n")).alias("loose"),
+            F.max_by("class", F.struct("n", "class")).alias("main"),
+            F.sum("owners").alias("owners"),
         )
-        .filter("size > 1 AND loose > 0 AND owners > 0")
+        .filter("loose > 0 AND owners > 0")
+    )
+    members = stored(members.join(sizes, bucket), "buckets")
+    few_loose = F.col("loose") <= F.col("owners")
+    large = F.least("loose", "owners") > FEW_TEXTS if split else F.lit(False)
+    small = members.filter(~large)
+    others = small.filter(F.when(few_loose, F.col("class") != F.col("main")).otherwise(F.col("own"))).select(
+        *bucket, F.col("doc_id").alias("other"), F.col("own").alias("other_own"), F.col("class").alias("other_class")
     )
-    members = stored(members.join(sizes.drop("owners"), bucket), "buckets")
-    large = F.col("loose") > SMALL_BUCKET if split else F.lit(False)
-    small = members.filter(~large).select(*bucket, "doc_id", "alike", "own")
-    others = small.filter("NOT alike").select(*bucket, F.col("doc_id").alias("other"), F.col("own").alias("other_own"))
     pairs = (
         small.join(others, bucket)
-        .filter("(own OR other_own) AND (doc_id > other OR alike AND doc_id != other)")
+        .filter("(own OR other_own) AND class != other_class")
         .select(F.greatest("doc_id", "other").alias("doc_id"), F.least("doc_id", "other").alias("leader"))
         .distinct()
-        .withColumn("split", F.lit(False))
+        .withColumn("group", F.lit(None).cast("long"))
     )
     if not split:
         return pairs
     members = members.filter(large)
-    company = members.groupBy("doc_id").agg(F.sum("size").alias("company"))
-    ranked = members.filter("NOT alike").join(company, "doc_id").select(
-        "doc_id",
-        *bucket,
-        # One number, so that the maximum combines before the shuffle: most company, then least id.
-        F.expr("CAST(company AS DECIMAL(18,0)) * 100000000000000000000 - doc_id").alias("rank"),
-    )
-    leaders = (
-        ranked.groupBy(bucket)
-        .agg(F.max("rank").alias("rank"))
-        .join(ranked.withColumnRenamed("doc_id", "leader"), [*bucket, "rank"])
-        .select(*bucket, "leader")
-    )
-    led = members.join(leaders, bucket).filter("doc_id != leader").select("doc_id", "leader").distinct()
-    return pairs.union(led.withColumn("split", F.lit(True)))
+    # One number, so that the maximum combines before the shuffle: most company, then least id.
+    rank = F.expr("CAST(1000 * SUM(size) / MAX(parts) AS DECIMAL(18,0)) * 100000000000000000000 - doc_id")
+    ranks = members.groupBy("base", "doc_id").agg(rank.alias("rank"))
+    of_bucket = members.join(ranks, ["base", "doc_id"]).groupBy(bucket).agg(F.max("rank").alias("rank"))
+    best = members.join(of_bucket, bucket).groupBy("base", "doc_id").agg(F.max("rank").alias("rank"))
+    of_bucket = members.join(best, ["base", "doc_id"]).groupBy(bucket).agg(F.max("rank").alias("rank"))
+    leaders = ranks.select("base", F.col("doc_id").alias("leader"), "rank")
+    led = members.join(of_bucket, bucket).select("base", "doc_id", "rank").distinct().join(leaders, ["base", "rank"])
+    led = led.filter("doc_id != leader")
+    return pairs.union(led.select("doc_id", "leader", F.xxhash64("base", "leader")))
 
 
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose whole texts reach the similarity (``alike``), and those whose bucket
-    is to be split, with the parts that the text falls in."""
+    """The pairs whose whole texts reach the similarity (``alike``), and those of a group
+    to split, with the parts that the text falls in."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, shingles = None, None
         for batch in batches:
             rows = []
-            for doc_id, leader, split, text, other in zip(
-                batch["doc_id"], batch["leader"], batch["split"], batch["text"], batch["leader_text"]
+            grouped = batch["group"].notna()
+            for doc_id, leader, group, split, text, other in zip(
+                batch["doc_id"], batch["leader"], batch["group"], grouped, batch["text"], batch["leader_text"]
             ):
                 if leader != last:
                     last, shingles = leader, labelled_shingles(other)
@@ -222,19 +244,22 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 alike = alignment_similarity(own, shingles) >= MIN_SIMILARITY
                 if split:
                     outside, bands, band = bucket_parts(own, shingles)
-                    rows.append((doc_id, leader, alike, outside.view(np.int64), bands, band))
+                    rows.append((doc_id, leader, group, alike, outside.view(np.int64), bands, band))
                 elif alike:
-                    rows.append((doc_id, leader, alike, None, None, None))
-            out = pd.DataFrame(rows, columns=["doc_id", "leader", "alike", "outside", "bands", "band"])
+                    rows.append((doc_id, leader, None, alike, None, None, None))
+            out = pd.DataFrame(rows, columns=["doc_id", "leader", "group", "alike", "outside", "bands", "band"])
             out["band"] = out["band"].astype("Int64")
             yield out
 
     leaders = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
+    # Groups travel as text, as pandas has no whole numbers with nulls.
     return (
-        pairs.join(texts, "doc_id")
+        pairs.withColumn("group", F.col("group").cast("string"))
+        .join(texts, "doc_id")
         .join(leaders, "leader")
         .mapInPandas(
-            compare, "doc_id long, leader long, alike boolean, outside array<long>, bands array<long>, band long"
+            compare,
+            "doc_id long, leader long, group string, alike boolean, outside array<long>, bands array<long>, band long",
         )
     )
 
@@ -242,12 +267,12 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _links(prints: DataFrame, docs: DataFrame) -> DataFrame:
     """All pairs (a, b) of texts that share a sketch and reach the similarity, except for pairs
     that are linked through a leader anyway."""
-    members = prints.select("doc_id", F.posexplode("sketches").alias("base", "part")).select(
-        F.col("base").cast("long"), "part", "doc_id", F.lit(False).alias("alike"), F.lit(True).alias("own")
+    members = prints.select("doc_id", F.explode("sketches").alias("part")).select(
+        F.lit(-1).cast("long").alias("base"), "part", "doc_id", F.lit(True).alias("own"), F.lit(SKETCHES).alias("parts")
     )
-    texts, links = None, None
+    texts, links, classes = None, None, None
     for k in range(SPLITS + 1):
-        pairs = stored(_candidates(members, split=k < SPLITS), "pairs")
+        pairs = stored(_candidates(members, classes, split=k < SPLITS), "pairs")
         if texts is None:
             needed = pairs.select("doc_id").union(pairs.select("leader")).distinct()
             # The same join at every size, so that its cost follows the documents.
@@ -261,11 +286,14 @@ def _links(prints: DataFrame, docs: DataFrame) -> DataFrame:
         led = compared.filter("band IS NOT NULL")
         if led.isEmpty():
             break
-        row = [F.col("leader").alias("base"), "part", "doc_id", "alike"]
+        classes = connected_components(links)
+        parts = (F.size("outside") + 1).alias("parts")
+        # A leader of many buckets makes one group of them; from then on each bucket is split by itself.
+        row = [F.xxhash64("group", "part").alias("base"), "part", "doc_id"]
         members = (
             led.withColumn("part", F.explode("outside"))
-            .select(*row, F.lit(True).alias("own"))
-            .union(led.withColumn("part", F.explode("bands")).select(*row, (F.col("part") == F.col("band")).alias("own")))
+            .select(*row, F.lit(True).alias("own"), parts)
+            .union(led.withColumn("part", F.explode("bands")).select(*row, (F.col("part") == F.col("band")).alias("own"), parts))
         )
     return links.distinct()
 
@@ -337,6 +365,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
         F.max("kept").alias("kept"), F.count("*").alias("repeats")
     )
     dropped = dropped.filter("NOT kept OR repeats > 1").filter("doc_id IS NOT NULL")
-    others = docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Names are quoted, as one with a dot would be read as a field.
+    own = [F.col(f"`{c.replace('`', '``')}`") for c in docs.columns]
+    others = docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(own)
     repeated = docs.join(dropped.filter("kept").select("doc_id"), "doc_id", "left_semi")
-    return others.unionByName(repeated.dropDuplicates(["doc_id"]).select(docs.columns))
+    return others.unionByName(repeated.dropDuplicates(["doc_id"]).select(own))

@@ -160,3 +160,42 @@ def test_similar_texts_share_a_part_of_their_bucket():
             (x, bands_x, own_x), (y, bands_y, own_y) = bucket_parts(a, c), bucket_parts(b, c)
             assert set(x.tolist()) & set(y.tolist()) or set(bands_x) & set(bands_y) & {own_x, own_y}
     assert similar > 1000
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    # Texts made up for the test: short ones, and variants of one text on both sides of the limit.
+    rng, rows = random.Random(11), []
+    base = words(1, 120)
+    for _ in range(250):
+        text = list(base)
+        for _ in range(rng.randrange(1, 6)):
+            text[rng.randrange(len(text))] = f"new{rng.randrange(10**9)}"
+        cut = rng.choice([0, 0, 0, 10, 25])
+        rows.append((len(rows), " ".join(text[cut:])))
+    for n in range(150):
+        short = words(5000 + 20 * n, rng.randrange(8, 15))
+        rows += [(len(rows), " ".join(short)), (len(rows) + 1, " ".join([*short, "more"]))]
+    shingles = [labelled_shingles(t) for _, t in rows]
+    component = list(range(len(rows)))
+
+    def root(i):
+        while component[i] != i:
+            i = component[i]
+        return i
+
+    linked = [
+        (i, j) for i in range(len(rows)) for j in range(i) if alignment_similarity(shingles[i], shingles[j]) >= 0.8
+    ]
+    for i, j in linked:
+        a, b = sorted((root(i), root(j)))
+        component[b] = a
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates(frame(spark, rows)).collect()}
+    assert len(linked) > 800 and len({root(i) for i in component}) > 150
+    assert sum(got[i] == got[j] for i, j in linked) >= 0.99 * len(linked)
+    assert all(root(i) == root(c) for i, c in got.items())
+
+
+def test_columns_with_dots_and_clashing_names(spark, texts):
+    docs = frame(spark, texts).selectExpr("doc_id", "text", "1 AS `a.b`", "2 AS kept", "3 AS class_id")
+    assert without_near_duplicates(docs).columns == docs.columns
+    assert without_near_duplicates(docs).count() == 8
