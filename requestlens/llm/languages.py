@@ -21,8 +21,11 @@ DIMENSIONS = 1024
 #: Letters are told apart by their code point modulo this; 0 stands for anything between words.
 LETTERS = 1024
 UNKNOWN = "und"
-#: Texts are profiled in groups of about this many characters.
+#: Texts are profiled in groups of about this many characters and at most so many texts,
+#: and so many trigrams at once, which bounds the tables in memory in any script.
 _GROUP_CHARS = 1_000_000
+_GROUP_TEXTS = 1024
+_TRIGRAMS = 8192
 
 
 def letter_vectors(seed: int = 1) -> np.ndarray:
@@ -45,8 +48,8 @@ def _is_letter() -> np.ndarray:
     return _IS_LETTER
 
 
-def trigram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Trigrams of the texts, and how often each text (row) has each of them (column).
+def text_trigrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different trigrams of the texts, and for each occurrence its trigram's place and its text.
 
     Upper case counts as lower case. Everything between two words counts as one
     gap, as do a text's start and end.
@@ -60,7 +63,7 @@ def trigram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ids = np.where(letter, codes % (LETTERS - 1) + 1, 0)[stays].astype(np.int64)
     row = row[stays]
     if len(ids) < 3:
-        return np.zeros(0, np.int64), np.zeros((len(texts), 0), np.float32)
+        return (np.zeros(0, np.int64),) * 3
     alphabet, small = np.unique(ids, return_inverse=True)
     n = len(alphabet)
     keys = (small[:-2] * n + small[1:-1]) * n + small[2:]
@@ -73,18 +76,34 @@ def trigram_counts(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         seen[keys] = True
         found = np.flatnonzero(seen)
         columns = (np.cumsum(seen) - 1)[keys]
-    size = max(len(found), 1)
-    counts = np.bincount(row * size + columns, minlength=len(texts) * size)
     trigrams = (alphabet[found // n**2] * LETTERS + alphabet[found // n % n]) * LETTERS + alphabet[found % n]
-    return trigrams, counts.reshape(len(texts), size)[:, : len(found)].astype(np.float32)
+    return trigrams, columns, row
+
+
+def profiles(texts: list[str], owners: np.ndarray, count: int, letters: np.ndarray) -> np.ndarray:
+    """The summed vectors of all trigrams of each owner's texts; ``owners`` has the number of each text's owner."""
+    trigrams, columns, row = text_trigrams(texts)
+    total = np.zeros((count, DIMENSIONS), np.float32)
+    if len(trigrams) > _TRIGRAMS:
+        order = np.argsort(columns, kind="stable")
+        columns, row = columns[order], row[order]
+    for start in range(0, len(trigrams), _TRIGRAMS):
+        part = trigrams[start : start + _TRIGRAMS]
+        here = slice(None)
+        if len(trigrams) > _TRIGRAMS:
+            here = slice(*np.searchsorted(columns, (start, start + len(part))))
+        cells = owners[row[here]] * len(part) + columns[here] - start
+        counts = np.bincount(cells, minlength=count * len(part)).reshape(count, -1).astype(np.float32)
+        total += counts @ trigram_vectors(part, letters).astype(np.float32)
+    return total
 
 
 def _groups(texts: list[str]) -> Iterator[slice]:
-    """Slices of the texts, each with about as many characters."""
+    """Slices of the texts, each with a bounded number of texts and about as many characters."""
     start, chars = 0, 0
     for end, text in enumerate(texts, 1):
         chars += len(text)
-        if chars >= _GROUP_CHARS or end == len(texts):
+        if chars >= _GROUP_CHARS or end - start >= _GROUP_TEXTS or end == len(texts):
             yield slice(start, end)
             start, chars = end, 0
 
@@ -101,12 +120,8 @@ def language_prototypes(docs: DataFrame) -> dict[str, np.ndarray]:
         for batch in batches:
             texts, langs = batch["text"].tolist(), batch["lang"].to_numpy()
             for part in _groups(texts):
-                trigrams, counts = trigram_counts(texts[part])
                 names, member = np.unique(langs[part].astype(str), return_inverse=True)
-                by_language = np.zeros((len(names), len(trigrams)), np.float32)
-                np.add.at(by_language, member, counts)
-                vectors = trigram_vectors(trigrams, letters).astype(np.float32)
-                for name, vector in zip(names, by_language @ vectors):
+                for name, vector in zip(names, profiles(texts[part], member, len(names), letters)):
                     total[name] = total.get(name, 0) + vector.astype(np.float64)
         yield pd.DataFrame(
             {
@@ -149,13 +164,13 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
             best = np.full(len(texts), UNKNOWN, dtype=object)
             score = np.zeros(len(texts))
             for part in _groups(texts):
-                trigrams, counts = trigram_counts(texts[part])
-                if not names or not len(trigrams):
+                if not names:
                     continue
-                profiles = counts @ trigram_vectors(trigrams, letters).astype(np.float32)
-                norms = np.linalg.norm(profiles, axis=1)
-                cosines = profiles @ directions.T / np.maximum(norms, 1e-9)[:, None]
-                some = counts.any(axis=1)
+                size = part.stop - part.start
+                found = profiles(texts[part], np.arange(size), size, letters)
+                norms = np.linalg.norm(found, axis=1)
+                cosines = found @ directions.T / np.maximum(norms, 1e-9)[:, None]
+                some = [any(map(str.isalpha, text)) for text in texts[part]]
                 best[part] = np.where(some, np.array(names, object)[cosines.argmax(axis=1)], UNKNOWN)
                 score[part] = np.where(some, np.clip(cosines.max(axis=1), 0, 1), 0)
             yield pd.DataFrame({"lang_pred": best, "score": score})

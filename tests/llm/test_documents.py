@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from requestlens.llm import languages
 from requestlens.llm.bins import plan_sequences
 from requestlens.llm.languages import identify_languages, language_prototypes
 from requestlens.llm.licenses import bands_needed, scan_licenses
@@ -115,6 +116,22 @@ def test_languages_of_held_out_documents(spark, sf01):
     assert {r.lang_pred for r in identify_languages(odd, language_prototypes(table.limit(0))).collect()} == {"und"}
 
 
+def test_profiles_equal_the_sum_over_single_trigrams(monkeypatch):
+    texts = ["Ab, abc!", "", "...", "\u4e00\u4e01\u4e02 abcab", "a"]
+    letters = languages.letter_vectors()
+    owners = np.array([0, 0, 1, 1, 2])
+    want = np.zeros((3, languages.DIMENSIONS))
+    for text, owner in zip(texts, owners):
+        words = "".join(c if c.isalpha() else " " for c in text.lower()).split()
+        ids = [0, *[x for w in words for x in [*[ord(c) % (languages.LETTERS - 1) + 1 for c in w], 0]]]
+        for a, b, c in zip(ids, ids[1:], ids[2:]):
+            if b:
+                want[owner] += np.roll(letters[a], 2) * np.roll(letters[b], 1) * letters[c]
+    for at_once in (3, languages._TRIGRAMS):
+        monkeypatch.setattr(languages, "_TRIGRAMS", at_once)
+        assert np.array_equal(languages.profiles(texts, owners, 3, letters), want)
+
+
 def test_licenses_are_found_whole_and_nearly_whole(spark):
     name, notice = NOTICES[2]
     damaged = notice.replace("furnished", "given").upper()
