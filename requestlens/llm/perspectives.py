@@ -13,6 +13,11 @@ UNNAMED = "unknown"
 PART_TURNS = 256
 
 
+def _unmarked(column: str) -> F.Column:
+    """The text with a space inside anything that would read as the start or end of a mark."""
+    return F.replace(F.replace(column, F.lit("<|"), F.lit("< |")), F.lit("|>"), F.lit("| >"))
+
+
 def speaker_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """One training text per conversation and speaker from rows (conv_id, turn, role, text).
 
@@ -20,7 +25,8 @@ def speaker_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     ``<|system|>``, a newline, the text, ``<|end|>`` and a newline. The speaker
     whose perspective it is becomes the assistant; the others are named users.
     Only the assistant's texts and their end marks are to be learned: ``learn``
-    lists them as (start, end) character positions of ``text``.
+    lists them as (start, end) character positions of ``text``. Texts and names
+    can't forge a turn: their own ``<|`` and ``|>`` get a space in between.
 
     Returns conv_id, perspective, part, n_turns, text, learn. Turns come in the
     order of ``turn``, those without a number last, ties in the order of role
@@ -46,9 +52,9 @@ def speaker_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     head = (
         F.when(own, F.lit("<|assistant|>\n"))
         .when(F.col("role") == SYSTEM, F.lit("<|system|>\n"))
-        .otherwise(F.concat(F.lit("<|user:"), "role", F.lit("|>\n")))
+        .otherwise(F.concat(F.lit("<|user:"), _unmarked("role"), F.lit("|>\n")))
     )
-    body = F.concat("text", F.lit("<|end|>"))
+    body = F.concat(_unmarked("text"), F.lit("<|end|>"))
     rendered = turns.join(speakers, F.col("conv_id").eqNullSafe(F.col("_conv"))).select(
         "conv_id",
         "perspective",
