@@ -166,13 +166,13 @@ def _band(length: float) -> int:
     return math.floor(math.log(length) / _BAND)
 
 
-def _candidates(members: DataFrame, classes: DataFrame | None, split: bool) -> DataFrame:
+def _candidates(members: DataFrame, split: bool) -> DataFrame:
     """Pairs (doc_id, leader, group) to compare, from buckets of texts.
 
     ``members`` has the bucket (base, part), doc_id, the number of its ``parts``, and
     ``own``, false for texts that are only to be compared with those that have it
-    true. Buckets of one base may get one leader. ``classes`` (node,
-    component) tells what is connected already; such pairs are left out. If few
+    true. Buckets of one base may get one leader. Texts of one ``class`` are
+    connected already; such pairs are left out. If few
     texts of a bucket are outside its main class or few are ``own``, these are
     paired with all others.
     Other buckets have to be split: their texts are paired with a leader and carry the
@@ -182,10 +182,6 @@ def _candidates(members: DataFrame, classes: DataFrame | None, split: bool) -> D
     buckets give pairs.
     """
     bucket = ["base", "part"]
-    known = F.lit(None).cast("long")
-    if classes is not None:
-        members, known = members.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left"), F.col("component")
-    members = members.select(*bucket, "doc_id", "own", "parts", F.coalesce(known, F.col("doc_id")).alias("class"))
     by_class = members.groupBy(*bucket, "class").agg(F.count("*").alias("n"), F.count_if("own").alias("owners"))
     sizes = (
         by_class.groupBy(bucket)
@@ -268,11 +264,16 @@ def _links(prints: DataFrame, docs: DataFrame) -> DataFrame:
     """All pairs (a, b) of texts that share a sketch and reach the similarity, except for pairs
     that are linked through a leader anyway."""
     members = prints.select("doc_id", F.explode("sketches").alias("part")).select(
-        F.lit(-1).cast("long").alias("base"), "part", "doc_id", F.lit(True).alias("own"), F.lit(SKETCHES).alias("parts")
+        F.lit(-1).cast("long").alias("base"),
+        "part",
+        "doc_id",
+        F.lit(True).alias("own"),
+        F.lit(SKETCHES).alias("parts"),
+        F.col("doc_id").alias("class"),
     )
-    texts, links, classes = None, None, None
+    texts, links = None, None
     for k in range(SPLITS + 1):
-        pairs = stored(_candidates(members, classes, split=k < SPLITS), "pairs")
+        pairs = stored(_candidates(members, split=k < SPLITS), "pairs")
         if texts is None:
             needed = pairs.select("doc_id").union(pairs.select("leader")).distinct()
             # The same join at every size, so that its cost follows the documents.
@@ -286,14 +287,25 @@ def _links(prints: DataFrame, docs: DataFrame) -> DataFrame:
         led = compared.filter("band IS NOT NULL")
         if led.isEmpty():
             break
-        classes = connected_components(links)
+        # Classes are looked up once a text, not once for each of its parts.
+        classes = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
+        led = stored(
+            led.join(classes, "doc_id", "left").withColumn("class", F.coalesce("class", "doc_id")), "groups"
+        )
+        # A group that is all connected has nothing left to find.
+        loose = led.groupBy("group").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a < b")
+        led = led.join(loose.select("group"), "group", "left_semi")
         parts = (F.size("outside") + 1).alias("parts")
         # A leader of many buckets makes one group of them; from then on each bucket is split by itself.
         row = [F.xxhash64("group", "part").alias("base"), "part", "doc_id"]
         members = (
             led.withColumn("part", F.explode("outside"))
-            .select(*row, F.lit(True).alias("own"), parts)
-            .union(led.withColumn("part", F.explode("bands")).select(*row, (F.col("part") == F.col("band")).alias("own"), parts))
+            .select(*row, F.lit(True).alias("own"), parts, "class")
+            .union(
+                led.withColumn("part", F.explode("bands")).select(
+                    *row, (F.col("part") == F.col("band")).alias("own"), parts, "class"
+                )
+            )
         )
     return links.distinct()
 
