@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from requestlens.llm.words import hashed, mixed, run_hashes, split_words
@@ -139,13 +139,14 @@ def _fingerprints(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(fingerprint, "doc_id long, content binary, sketches array<long>")
 
 
-def bucket_parts(shingles: np.ndarray, leader: np.ndarray) -> tuple[np.ndarray, list[int], int]:
-    """The parts of its leader's bucket that a text falls in: shingles, bands of length, own band.
+def bucket_parts(shingles: np.ndarray, leader: np.ndarray) -> tuple[np.ndarray, int, list[int], int]:
+    """The parts of its leader's bucket that a text may fall in: shingles, how many of them
+    it takes, bands of length, own band.
 
     Two texts that reach ``MIN_SIMILARITY`` share a part. Of n shingles, a text
     shares at least 0.8 n with the other. Either some of them are missing in the
-    leader: then, with the shingles that the leader lacks in one fixed order, the
-    texts share one that comes before the last needed. Or all are the leader's:
+    leader: then, with the shingles that the leader lacks in any one order for both, the
+    texts share one among the first so many. Or all are the leader's:
     then both texts hold 4/9 of their joint length in leader's shingles, which
     limits the length of the shorter one. It is in its own band, and the longer
     one is in the bands of all lengths that the shorter one may have.
@@ -153,13 +154,14 @@ def bucket_parts(shingles: np.ndarray, leader: np.ndarray) -> tuple[np.ndarray,
     n = len(shingles)
     known = np.isin(shingles, leader)
     common = int(known.sum())
-    outside = np.sort(shingles[~known])
+    outside = shingles[~known]
     needed = max(math.ceil(MIN_SIMILARITY * n - 1e-9) - common, 1)
     shorter = min(n, common * (1 + MIN_SIMILARITY) / MIN_SIMILARITY - n + 1e-9)
     bands: list[int] = []
     if shorter >= MIN_SIMILARITY * n - 1e-6:
         bands = list(range(_band(MIN_SIMILARITY * n - 1e-6), _band(shorter) + 1))
-    return outside[: max(len(outside) - needed + 1, 0)], bands, _band(n)
+    taken = max(len(outside) - needed + 1, 0)
+    return outside[: len(outside) if taken else 0], taken, bands, _band(n)
 
 
 def _band(length: float) -> int:
@@ -239,13 +241,12 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
                 own = labelled_shingles(text)
                 alike = alignment_similarity(own, shingles) >= MIN_SIMILARITY
                 if split:
-                    outside, bands, band = bucket_parts(own, shingles)
-                    rows.append((doc_id, leader, group, alike, outside.view(np.int64), bands, band))
+                    outside, taken, bands, band = bucket_parts(own, shingles)
+                    rows.append((doc_id, leader, group, alike, outside.view(np.int64), taken, bands, band))
                 elif alike:
-                    rows.append((doc_id, leader, None, alike, None, None, None))
-            out = pd.DataFrame(rows, columns=["doc_id", "leader", "group", "alike", "outside", "bands", "band"])
-            out["band"] = out["band"].astype("Int64")
-            yield out
+                    rows.append((doc_id, leader, None, alike, None, None, None, None))
+            names = ["doc_id", "leader", "group", "alike", "outside", "taken", "bands", "band"]
+            yield pd.DataFrame(rows, columns=names).astype({"taken": "Int64", "band": "Int64"})
 
     leaders = texts.select(F.col("doc_id").alias("leader"), F.col("text").alias("leader_text"))
     # Groups travel as text, as pandas has no whole numbers with nulls.
@@ -255,11 +256,34 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         .join(leaders, "leader")
         .mapInPandas(
             compare,
-            "doc_id long, leader long, group string, alike boolean, outside array<long>, bands array<long>, band long",
+            "doc_id long, leader long, group string, alike boolean,"
+            " outside array<long>, taken long, bands array<long>, band long",
         )
     )
 
 
+def _parts(led: DataFrame) -> DataFrame:
+    """The buckets that groups are split into.
+
+    A text takes those of its shingles that the fewest texts of its group hold, so
+    that texts meet over what sets them apart from the others.
+    """
+    row = [F.xxhash64("group", "part").alias("base"), "part", "doc_id"]
+    parts = (F.col("taken") + 1).alias("parts")
+    held = led.select("group", "doc_id", "taken", "class", F.explode("outside").alias("part"))
+    holders = held.groupBy("group", "part").agg(F.count("*").alias("holders"))
+    rarest = Window.partitionBy("group", "doc_id").orderBy("holders", "part")
+    rare = (
+        held.join(holders, ["group", "part"])
+        .withColumn("place", F.row_number().over(rarest))
+        .filter("place <= taken AND holders > 1")
+    )
+    of_length = led.withColumn("part", F.explode("bands"))
+    return rare.select(*row, F.lit(True).alias("own"), parts, "class").union(
+        of_length.select(*row, (F.col("part") == F.col("band")).alias("own"), parts, "class")
+    )
+
+
 def _links(prints: DataFrame, docs: DataFrame) -> DataFrame:
     """All pairs (a, b) of texts that share a sketch and reach the similarity, except for pairs
     that are linked through a leader anyway."""
@@ -295,18 +319,7 @@ def _links(prints: DataFrame, docs: DataFrame) -> DataFrame:
         # A group that is all connected has nothing left to find.
         loose = led.groupBy("group").agg(F.min("class").alias("a"), F.max("class").alias("b")).filter("a < b")
         led = led.join(loose.select("group"), "group", "left_semi")
-        parts = (F.size("outside") + 1).alias("parts")
-        # A leader of many buckets makes one group of them; from then on each bucket is split by itself.
-        row = [F.xxhash64("group", "part").alias("base"), "part", "doc_id"]
-        members = (
-            led.withColumn("part", F.explode("outside"))
-            .select(*row, F.lit(True).alias("own"), parts, "class")
-            .union(
-                led.withColumn("part", F.explode("bands")).select(
-                    *row, (F.col("part") == F.col("band")).alias("own"), parts, "class"
-                )
-            )
-        )
+        members = _parts(led)
     return links.distinct()
 
 

@@ -157,8 +157,12 @@ def test_similar_texts_share_a_part_of_their_bucket():
         a, b, c = (mixed(np.array(x, dtype=np.uint64)) for x in (first, second, leader))
         if alignment_similarity(a, b) >= 0.8:
             similar += 1
-            (x, bands_x, own_x), (y, bands_y, own_y) = bucket_parts(a, c), bucket_parts(b, c)
-            assert set(x.tolist()) & set(y.tolist()) or set(bands_x) & set(bands_y) & {own_x, own_y}
+            (x, taken_x, bands_x, own_x), (y, taken_y, bands_y, own_y) = bucket_parts(a, c), bucket_parts(b, c)
+            of_length = set(bands_x) & set(bands_y) & {own_x, own_y}
+            # Whatever the order, the texts meet.
+            for order in (None, lambda shingle: -shingle, lambda shingle: (shingle % 1009, shingle)):
+                first_x, first_y = sorted(x.tolist(), key=order)[:taken_x], sorted(y.tolist(), key=order)[:taken_y]
+                assert set(first_x) & set(first_y) or of_length
     assert similar > 1000
 
 
