@@ -1,9 +1,10 @@
 """Extract a page's main text by a minimum cut between content and boilerplate.
 
-A page is a row of text blocks. Signs in the markup and the wording give each
-block a cost for either label; neighbours in the page and blocks under one
-parent pay for differing. The labelling with the least total cost is a minimum
-cut, found with a maximum flow.
+A page is a tree of elements with text blocks in it. The wording gives each block
+a cost for either label, and tags and names give one to their element. Whatever
+lies in an element pays for differing from it, and so do short neighbours in a
+list. The labelling with the least total cost is a minimum cut, found with a
+maximum flow. Markup reaches the blocks only through it.
 """
 
 from __future__ import annotations
@@ -61,16 +62,31 @@ _NOTICE = re.compile(r"^\s*(?:©|\(c\)|copyright\b|all rights reserved)", re.I)
 
 #: Costs in units of a weak sign.
 _STRONG, _CLEAR, _WEAK = 40.0, 8.0, 1.0
-_NEIGHBOURS, _SIBLINGS = 1.0, 1.5
+_LISTED = 2.0
+#: Texts up to this length are short.
+_SHORT = 80
+
+
+@dataclass(slots=True)
+class Region:
+    """An element whose markup says what is in it, and the number of the region around it."""
+
+    evidence: float
+    around: int | None
 
 
 @dataclass(slots=True)
 class Block:
-    """One block of text, with what speaks for content (positive) or boilerplate (negative)."""
+    """One block of text, with what its wording says.
+
+    As for a region, positive evidence speaks for content and negative for boilerplate.
+    """
 
     text: str
     evidence: float
-    parent: int
+    region: int | None
+    #: The number of the list that the block is an item of.
+    listed: int | None
 
 
 def _markup_evidence(tag: str, attributes: str, inside_article: bool, holds_content: bool) -> float:
@@ -134,15 +150,19 @@ def _content_holders(page: str) -> set[int]:
     return holders or set()
 
 
-def page_blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order, with white space joined and references decoded."""
+def page_blocks(page: str) -> tuple[list[Block], list[Region]]:
+    """The text blocks of a page in order, and the regions they lie in.
+
+    White space is joined and references are decoded. A region comes after the one around it.
+    """
     page = _HIDDEN_PART.sub(" ", page)
     holders = _content_holders(page)
     blocks: list[Block] = []
-    # Each open element: tag, evidence inside it, number, whether an article is open.
-    stack: list[tuple[str, float, int, bool]] = [("", 0.0, 0, False)]
+    regions: list[Region] = []
+    # Each open element: tag, region, number of the list it is or is an item of, whether an article is open.
+    stack: list[tuple[str, int | None, int | None, bool]] = [("", None, None, False)]
     pieces: list[str] = []
-    linked = number = 0
+    linked = lists = 0
     links = 0
 
     def close_block() -> None:
@@ -150,15 +170,16 @@ def page_blocks(page: str) -> list[Block]:
         text = " ".join(html_lib.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            evidence = stack[-1][1]
+            _, region, listed, article = stack[-1]
+            # Without any sign, a block is content unless its surroundings say otherwise.
+            evidence = _WEAK / 10
             if linked * 2 > len(text):
                 evidence -= _CLEAR / 2
-            elif len(text) > 80:
+            elif len(text) > _SHORT or listed is not None:
                 evidence += 2 * _WEAK
-            if _NOTICE.match(text) and not stack[-1][3]:
+            if _NOTICE.match(text) and not article:
                 evidence -= _CLEAR
-            # Without any sign, a block is content unless its neighbours say otherwise.
-            blocks.append(Block(text, evidence - _WEAK / 2 if evidence else _WEAK / 10, stack[-1][2]))
+            blocks.append(Block(text, evidence, region, listed))
         linked = 0
 
     def add(text: str) -> None:
@@ -188,15 +209,20 @@ def page_blocks(page: str) -> list[Block]:
             elif tag not in _EMPTY:
                 if tag in _ENDS_PARAGRAPH and stack[-1][0] == "p":
                     stack.pop()
-                number += 1
-                _, evidence, parent, article = stack[-1]
+                _, region, listed, article = stack[-1]
                 own = _markup_evidence(tag, m[3], article, m.start() in holders)
-                # A paragraph or list item is near its siblings: they share the parent's number.
-                shared = parent if tag in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "tr") else number
-                stack.append((tag, evidence + own, shared, article or tag in _CONTENT_TAGS))
+                if own:
+                    regions.append(Region(own, region))
+                    region = len(regions) - 1
+                if tag in ("ul", "ol"):
+                    lists += 1
+                    listed = lists
+                elif tag != "li":
+                    listed = None
+                stack.append((tag, region, listed, article or tag in _CONTENT_TAGS))
     add(page[at:])
     close_block()
-    return blocks
+    return blocks, regions
 
 
 def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -258,17 +284,27 @@ def minimum_cut(evidence: list[float], edges: list[tuple[int, int, float]]) -> l
 
 def main_text(page: str | None) -> str:
     """The main text of one page: its content blocks, joined by an empty line."""
-    blocks = page_blocks(page or "")
-    edges = [(k - 1, k, _NEIGHBOURS) for k in range(1, len(blocks))]
-    last: dict[int, int] = {}
-    for k, block in enumerate(blocks):
-        if block.parent in last:
-            edges.append((last[block.parent], k, _SIBLINGS))
-        last[block.parent] = k
-    # A clear sign of boilerplate says nothing about text beside it that has no such sign.
-    clear = [b.evidence <= -_CLEAR / 2 for b in blocks]
-    edges = [(a, b, weight) for a, b, weight in edges if clear[a] == clear[b]]
-    labels = minimum_cut([b.evidence for b in blocks], edges)
+    blocks, regions = page_blocks(page or "")
+    first = len(blocks)
+    # What an element says counts once for every block inside it, and so does the tie to the region around it.
+    inside = [0] * len(regions)
+    for block in blocks:
+        if block.region is not None:
+            inside[block.region] += 1
+    for k in reversed(range(len(regions))):
+        if regions[k].around is not None:
+            inside[regions[k].around] += inside[k]
+    evidence = [b.evidence for b in blocks] + [r.evidence * n for r, n in zip(regions, inside)]
+    held = [(k, b.region, 1) for k, b in enumerate(blocks)]
+    held += [(first + k, r.around, n) for k, (r, n) in enumerate(zip(regions, inside))]
+    edges = [(k, first + around, abs(regions[around].evidence) * n) for k, around, n in held if around is not None]
+    # A menu's entry for the open page has no link, and an item among plain ones may have one.
+    edges += [
+        (k, k + 1, _LISTED)
+        for k, (a, b) in enumerate(zip(blocks, blocks[1:]))
+        if a.listed is not None and a.listed == b.listed and max(len(a.text), len(b.text)) <= _SHORT
+    ]
+    labels = minimum_cut(evidence, edges)
     return "\n\n".join(b.text for b, content in zip(blocks, labels) if content)
 
 

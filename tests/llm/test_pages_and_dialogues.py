@@ -3,6 +3,7 @@
 import itertools
 import random
 
+from requestlens.llm import extraction
 from requestlens.llm.extraction import extract_main_text, main_text, minimum_cut
 from requestlens.llm.perspectives import speaker_perspectives
 
@@ -55,6 +56,18 @@ def test_minimum_cut_matches_all_labellings():
         assert abs(cost(minimum_cut(evidence, edges)) - best) < 1e-6
 
 
+def test_the_cut_decides_what_wording_alone_gets_wrong(monkeypatch):
+    # Pages made up for the test.
+    menu = "<ul><li><a href='a'>Home</a><li>News<li><a href='b'>Sport</a></ul>"
+    recipe = "<ul><li>Flour<li><a href='b'>Butter</a><li>Salt</ul>"
+    assert main_text(f"<body>{menu}<p>Mix.</p>{recipe}</body>") == "Mix.\n\nFlour\n\nButter\n\nSalt"
+    card = "<aside><article><div class='content'><p>Other story.</p></div></article></aside>"
+    page = f"<body>{card}<article><p>One.</p><p><a href='x'>Two.</a></p><div class='ad'>Buy.</div></article></body>"
+    assert main_text(page) == "One.\n\nTwo."
+    monkeypatch.setattr(extraction, "minimum_cut", lambda evidence, edges: [e > 0 for e in evidence])
+    assert main_text(page) == "Other story.\n\nOne.\n\nBuy."
+
+
 def test_each_speaker_is_the_assistant_once(spark):
     # A conversation made up for the test.
     rows = [
