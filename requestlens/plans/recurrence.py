@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from requestlens.operators import cleanse
 from requestlens.operators.addresses import ADDRESS, with_address
-from requestlens.operators.timeline import running_totals
 from requestlens.plans.rowsets import duck_readable
 from requestlens.sources import tables
 from requestlens.sources.staged import stored
 
 _YEARS = range(cleanse.FIRST_YEAR, cleanse.LAST_YEAR + 1)
 REPEAT_WITHIN = dt.timedelta(days=30)
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def lasting_complaint_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,45 +67,71 @@ SELECT complaint_type, year, COUNT(*)::BIGINT AS address_count,
 FROM a GROUP BY complaint_type, year"""
 
 
+def _extremes(creations: DataFrame, groups: list[str]) -> DataFrame:
+    """The last creation of a period and the first one of the next, each with its key."""
+    at = F.struct("t", "unique_key")
+    return creations.groupBy(*groups).agg(
+        F.max(F.when(~F.col("later"), at)).alias("last"), F.min(F.when(F.col("later"), at)).alias("first")
+    )
+
+
 def repeat_complaints_after_closing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agency and complaint type, closed requests whose complaint came up again soon after.
 
-    It did if the address has more creations with the type in the 30 days after
-    the closing than the closed request itself. Both numbers are differences of
-    running totals, so requests of a busy address are never compared with each other.
+    Time is cut into periods as long as the wait. A creation in the closing's own
+    period counts if it comes after the closing, and one in the next period if it
+    comes early enough, so the last of the one and the first of the other decide.
+    Only where these belong to the closed request itself are the others looked at.
+    Requests of a busy address are never compared with each other.
     """
     rows = tables.service_requests(spark, tables_dir).select(
         "unique_key", "agency", "complaint_type", "incident_zip", "incident_address", "created_date", "closed_date"
     )
     typed = cleanse.with_response_seconds(cleanse.with_timestamps(with_address(rows, tables.postal_areas(spark, tables_dir))))
     place = ["complaint_type", *ADDRESS]
-    typed = stored(
+    wait = int(REPEAT_WITHIN.total_seconds())
+
+    def seconds(ts: str) -> F.Column:
+        return (F.col(ts) - F.lit(_EPOCH).cast("timestamp_ntz")).cast("long")
+
+    # Each creation stands in its own period and, as a later one, in the period before.
+    creations = (
         typed.filter("created_ts IS NOT NULL")
-        .select("unique_key", "agency", *place, "created_ts", "closed_ts", "response_seconds")
-        .distinct(),
-        "complaints",
+        .select("unique_key", *place, seconds("created_ts").alias("t"), F.explode(F.array(F.lit(False), F.lit(True))).alias("later"))
+        .withColumn("period", F.floor(F.col("t") / wait) - F.col("later").cast("long"))
+    )
+    closed = (
+        cleanse.created_between(cleanse.positive_response(typed))
+        .dropna(subset=["unique_key", "complaint_type"])
+        .select("unique_key", "agency", *place, seconds("closed_ts").alias("closed"))
+        .withColumn("period", F.floor(F.col("closed") / wait))
+    )
+    after = F.coalesce(F.col("last.t") > F.col("closed"), F.lit(False))
+    soon = F.coalesce(F.col("first.t") <= F.col("closed") + wait, F.lit(False))
+    by_another = [~F.col(f"{c}.unique_key").eqNullSafe(F.col("unique_key")) for c in ("last", "first")]
+    repeated = (after & by_another[0]) | (soon & by_another[1])
+    judged = stored(
+        closed.join(_extremes(creations, [*place, "period"]), [*place, "period"], "left").select(
+            "unique_key",
+            "agency",
+            "complaint_type",
+            repeated.alias("repeated"),
+            F.when(~repeated & (after | soon), F.struct(*ADDRESS, "period", "closed")).alias("open"),
+        ),
+        "judged_closings",
+    )
+    unsettled = stored(
+        judged.filter("open IS NOT NULL").select("unique_key", "agency", "complaint_type", "open.*").distinct(),
+        "unsettled_closings",
+    )
+    own = unsettled.select(F.col("unique_key").alias("own_key"), *place, "period").distinct()
+    others = creations.join(own, [*place, "period"]).filter(~F.col("unique_key").eqNullSafe(F.col("own_key")))
+    others = _extremes(others, ["own_key", *place, "period"]).withColumnRenamed("own_key", "unique_key")
+    settled = unsettled.join(others, ["unique_key", *place, "period"]).select(
+        "unique_key", "agency", "complaint_type", (after | soon).alias("repeated")
     )
-    closed = cleanse.created_between(cleanse.positive_response(typed))
-    until = F.col("closed_ts") + F.lit(REPEAT_WITHIN)
-
-    def created_meanwhile(keys: list[str]) -> DataFrame:
-        """Creations of each key after a closing and up to ``until``."""
-        creations = typed.select("unique_key", *place, F.col("created_ts").alias("ts")).distinct()
-        changes = creations.select(*keys, "ts", F.lit(1).alias("created")).union(
-            closed.select(*keys, F.explode(F.array("closed_ts", until)).alias("ts"), F.lit(0))
-        )
-        totals = running_totals(changes, keys, ["created"]).select(*keys, "ts", "created_total")
-        spans = closed.select(*keys, "closed_ts", until.alias("until")).distinct()
-        first = totals.withColumnsRenamed({"ts": "closed_ts", "created_total": "before"})
-        last = totals.withColumnsRenamed({"ts": "until", "created_total": "after"})
-        joined = spans.join(first, [*keys, "closed_ts"]).join(last, [*keys, "until"])
-        return joined.select(*keys, "closed_ts", (F.col("after") - F.col("before")).alias("created"))
-
-    by_all = created_meanwhile(place)
-    by_itself = created_meanwhile(["unique_key", *place]).withColumnRenamed("created", "own")
-    judged = closed.join(by_all, [*place, "closed_ts"]).join(by_itself, ["unique_key", *place, "closed_ts"])
-    requests = judged.groupBy("agency", "complaint_type", "unique_key").agg(
-        F.bool_or(F.col("created") > F.col("own")).alias("repeated")
+    requests = (
+        judged.drop("open").union(settled).groupBy("agency", "complaint_type", "unique_key").agg(F.bool_or("repeated").alias("repeated"))
     )
     counts = requests.groupBy("agency", "complaint_type").agg(
         F.count("*").alias("closed_requests"), F.count_if("repeated").alias("repeated_requests")

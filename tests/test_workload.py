@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import random
 
+import pandas as pd
 import pytest
 
 from conftest import assert_same_rows, duck
@@ -59,3 +60,32 @@ def test_busy_agency(spark):
         counts = {at: sum(is_open(s, at) for s in own) for at in sorted({s[2] for s in own})}
         assert row["peak_open"] == max(counts.values()) and row["request_count"] == len(own)
         assert row["peak_from"] == next(at for at, n in counts.items() if n == row["peak_open"])
+
+
+def test_complaints_that_come_back_to_a_busy_address(spark, tmp_path, capsys):
+    # Requests made up for the test: few addresses, and keys with several rows that differ in their creation.
+    rng = random.Random(7)
+    start = dt.datetime(2015, 1, 1)
+
+    def moment():
+        return (start + dt.timedelta(days=rng.randint(0, 400))).strftime("%m/%d/%Y %I:%M:%S %p")
+
+    requests = pd.DataFrame(
+        {
+            "unique_key": rng.randint(1, 250),
+            "agency": "A",
+            "complaint_type": rng.choice(["Noise", "Rodent", "Heat"]),
+            "incident_zip": "10451",
+            "incident_address": f"{min(int(rng.expovariate(0.05)), 90)} MAIN STREET",
+            "created_date": moment(),
+            "closed_date": moment(),
+        }
+        for _ in range(600)
+    )
+    requests.to_parquet(tmp_path / "service_requests.parquet")
+    pd.DataFrame({"zip": ["10451"], "borough": ["BRONX"]}).to_parquet(tmp_path / "postal_areas.parquet")
+    answer = recurrence.repeat_complaints_after_closing(spark, str(tmp_path))
+    # Requests are shuffled a few times only, not once for every running total and its join.
+    answer.explain()
+    assert capsys.readouterr().out.count("Exchange") <= 10
+    assert_same_rows(answer, duck(str(tmp_path)), recurrence.REPEAT_COMPLAINTS_AFTER_CLOSING_SQL)
