@@ -16,6 +16,8 @@ from requestlens.sources.staged import stored
 
 LINK_FEET = 1000
 LINK_SECONDS = 24 * 3600
+#: Cells a side, and days, of the blocks in which neighbouring cells meet.
+BLOCK = 16
 _EPOCH = dt.datetime(1970, 1, 1)
 
 #: Side in feet of the smallest cells in the search for nearest positions.
@@ -29,12 +31,45 @@ def _squared_distance(ax: str, ay: str, bx: str, by: str) -> Column:
     return dx * dx + dy * dy
 
 
-def _neighbour_steps() -> list[tuple[int, int, int]]:
-    """Steps to the cells that can hold a linked request, one direction of each pair only."""
+def _bounds(a: str, b: str, c: str) -> tuple[Column, Column]:
+    """The least and the greatest gap between values of ``c`` in two cells, from their extremes."""
+    ahead = [F.col(f"{b}_first_{c}") - F.col(f"{a}_last_{c}"), F.col(f"{b}_last_{c}") - F.col(f"{a}_first_{c}")]
+    return F.greatest(ahead[0], -ahead[1], F.lit(0.0)), F.greatest(ahead[1], -ahead[0])
+
+
+def neighbouring_cells(cells: DataFrame) -> DataFrame:
+    """Pairs of cells that may hold linked requests, one direction of each, as columns a_... and b_...
+
+    Cells meet in blocks of ``BLOCK`` cells a side. A cell is copied only to the
+    blocks that it lies in or near to, and a block holds no more rows than it has cells.
+    """
     reach = math.ceil(math.sqrt(2))
-    span = range(-reach, reach + 1)
-    steps = [(x, y, d) for d in (0, 1) for x in span for y in span]
-    return [s for s in steps if s[2] == 1 or s > (0, 0, 0)]
+    reaches = {"cx": (reach, reach), "cy": (reach, reach), "day": (1, 0)}
+    block = ["complaint_type", *[f"{c}_block" for c in reaches]]
+
+    def block_of(c: Column) -> Column:
+        return F.floor(c / BLOCK)
+
+    def named(side: str) -> dict[str, str]:
+        return {c: f"{side}_{c}" for c in cells.columns if c != "complaint_type"}
+
+    here = cells.withColumns({f"{c}_block": block_of(F.col(c)) for c in reaches}).withColumnsRenamed(named("a"))
+    there = cells
+    for c, (back, ahead) in reaches.items():
+        near = F.sequence(block_of(F.col(c) - back), block_of(F.col(c) + ahead))
+        there = there.withColumn(f"{c}_block", F.explode(near))
+    there = there.withColumnsRenamed(named("b"))
+    return here.join(there, block).filter(
+        (F.abs(F.col("a_cx") - F.col("b_cx")) <= reach)
+        & (F.abs(F.col("a_cy") - F.col("b_cy")) <= reach)
+        & (
+            (F.col("b_day") == F.col("a_day") + 1)
+            | (
+                (F.col("b_day") == F.col("a_day"))
+                & ((F.col("b_cx") > F.col("a_cx")) | ((F.col("b_cx") == F.col("a_cx")) & (F.col("b_cy") > F.col("a_cy"))))
+            )
+        )
+    )
 
 
 def incident_groups(requests: DataFrame) -> DataFrame:
@@ -43,8 +78,9 @@ def incident_groups(requests: DataFrame) -> DataFrame:
     ``requests`` has unique_key, complaint_type, x_coord, y_coord and created_ts,
     none of them null. Cells are one day long and so small that all requests of
     a type in one cell are linked; they count as one, under the least of
-    their keys. Between neighbouring cells one close pair is enough, and only
-    the first and last request at each position can decide that. A crowded
+    their keys. Between neighbouring cells one close pair is enough. Mostly the
+    cells' extremes tell whether there is one; only for the rest are positions
+    compared, with the first and last request at each. A crowded
     place or a frequent type therefore never leads to pairs of its requests.
     """
     side = LINK_FEET / math.sqrt(2)
@@ -53,56 +89,67 @@ def incident_groups(requests: DataFrame) -> DataFrame:
     placed = requests.select(
         "unique_key",
         "complaint_type",
-        "x_coord",
-        "y_coord",
+        F.col("x_coord").alias("x"),
+        F.col("y_coord").alias("y"),
         seconds.alias("t"),
         F.floor(F.col("x_coord") / side).alias("cx"),
         F.floor(F.col("y_coord") / side).alias("cy"),
         F.floor(seconds / LINK_SECONDS).alias("day"),
     )
-    positions = stored(
-        placed.groupBy(*cell, "x_coord", "y_coord").agg(
-            F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.min("unique_key").alias("position_key")
-        ),
-        "positions",
+    extremes = [f(c).alias(f"{name}_{c}") for c in ("x", "y", "t") for name, f in (("first", F.min), ("last", F.max))]
+    cells = stored(
+        placed.groupBy(*cell).agg(F.min("unique_key").alias("key"), F.max("unique_key").alias("last_key"), *extremes),
+        "cells",
     )
-    cells = stored(positions.groupBy(*cell).agg(F.min("position_key").alias("cell_key")), "cells")
-    members = placed.select("unique_key", *cell).distinct().join(cells, cell).select("unique_key", "cell_key")
-    members = stored(members.distinct(), "members")
-
-    steps = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("sx", "sy", "sd"), s)]) for s in _neighbour_steps()])
-    around = cells.withColumn("step", F.explode(steps)).select(
-        *cell,
-        F.col("cell_key").alias("a"),
-        (F.col("cx") + F.col("step.sx")).alias("ncx"),
-        (F.col("cy") + F.col("step.sy")).alias("ncy"),
-        (F.col("day") + F.col("step.sd")).alias("nday"),
+    shared = stored(cells.filter("key != last_key").select(*cell, "key"), "shared_cells")
+    members = placed.join(shared, cell).filter("unique_key != key").select(F.col("unique_key").alias("a"), F.col("key").alias("b"))
+
+    (near_x, far_x), (near_y, far_y), (near_t, far_t) = (_bounds("a", "b", c) for c in ("x", "y", "t"))
+    # Within a day every two requests are close in time.
+    same_day = F.col("a_day") == F.col("b_day")
+    surely = (far_x * far_x + far_y * far_y <= LINK_FEET**2) & (same_day | (far_t <= LINK_SECONDS))
+    maybe = (near_x * near_x + near_y * near_y <= LINK_FEET**2) & (same_day | (near_t <= LINK_SECONDS))
+    pairs = stored(
+        neighbouring_cells(cells.drop("last_key"))
+        .filter(maybe & (F.col("a_key") != F.col("b_key")))
+        .select("complaint_type", *[f"{s}_{c}" for s in "ab" for c in ("key", *cell[1:])], surely.alias("linked")),
+        "cell_pairs",
     )
-    to_next = {"cx": "ncx", "cy": "ncy", "day": "nday"}
-    next_cell = ["complaint_type", *to_next.values()]
-    pairs = around.join(cells.withColumnsRenamed(to_next | {"cell_key": "b"}), next_cell).filter("a != b")
-    there = positions.withColumnsRenamed(
-        to_next | {"x_coord": "nx", "y_coord": "ny", "first_t": "next_t"}
-    ).drop("last_t", "position_key")
+    unsure = stored(pairs.filter("NOT linked").drop("linked"), "unsure_pairs")
+
+    def positions(s: str) -> DataFrame:
+        """First and last request at each position of the cells on one side of the unsure pairs."""
+        ends = {c: f"{s}_{c}" for c in cell[1:]}
+        wanted = unsure.select("complaint_type", *ends.values()).distinct()
+        return (
+            placed.withColumnsRenamed(ends)
+            .join(wanted, ["complaint_type", *ends.values()])
+            .groupBy("complaint_type", *ends.values(), F.col("x").alias(f"{s}x"), F.col("y").alias(f"{s}y"))
+            .agg(F.min("t").alias(f"{s}_first_t"), F.max("t").alias(f"{s}_last_t"))
+        )
+
     close = (
-        pairs.join(positions, cell)
-        .join(there, next_cell)
-        # Within a day every two requests are close in time; across days the last and the first are closest.
-        .filter((F.col("nday") == F.col("day")) | (F.col("next_t") - F.col("last_t") <= LINK_SECONDS))
-        .filter(_squared_distance("x_coord", "y_coord", "nx", "ny") <= LINK_FEET**2)
-        .select("a", "b")
+        unsure.join(positions("a"), ["complaint_type", "a_cx", "a_cy", "a_day"])
+        .join(positions("b"), ["complaint_type", "b_cx", "b_cy", "b_day"])
+        # Across days the last and the first are closest.
+        .filter(same_day | (F.col("b_first_t") - F.col("a_last_t") <= LINK_SECONDS))
+        .filter(_squared_distance("ax", "ay", "bx", "by") <= LINK_FEET**2)
     )
-    links = members.filter("unique_key != cell_key").toDF("a", "b").union(close).distinct()
-    incidents = connected_components(links).toDF("unique_key", "incident_key")
-    grouped = stored(
-        members.select("unique_key")
+    links = members.union(pairs.filter("linked").select("a_key", "b_key")).union(close.select("a_key", "b_key"))
+    links = stored(links.distinct(), "incident_links")
+    incidents = stored(connected_components(links).toDF("unique_key", "incident_key"), "incidents")
+    sizes = incidents.groupBy("incident_key").agg(F.count("*").alias("incident_requests"))
+    # A key without links is an incident of its own.
+    return (
+        placed.select("unique_key")
         .distinct()
-        .join(incidents, "unique_key", "left")
-        .withColumn("incident_key", F.coalesce("incident_key", "unique_key")),
-        "incidents",
+        .join(incidents.join(sizes, "incident_key"), "unique_key", "left")
+        .select(
+            "unique_key",
+            F.coalesce("incident_key", "unique_key").alias("incident_key"),
+            F.coalesce("incident_requests", F.lit(1)).cast("long").alias("incident_requests"),
+        )
     )
-    sizes = grouped.groupBy("incident_key").agg(F.count("*").alias("incident_requests"))
-    return grouped.join(sizes, "incident_key").select("unique_key", "incident_key", "incident_requests")
 
 
 def duplicate_incident_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

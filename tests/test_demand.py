@@ -1,6 +1,8 @@
 """Incidents, nearest boroughs, still-open curves, complaint pairs, the forecast and the refresh job."""
 
+import itertools
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,3 +90,36 @@ def test_forest_from_export_files(spark, sf01):
     assert row["record_count"] == ingest.ingest_export_files(spark, sf01).count()
     assert 0 < row["test_rows"] < row["train_rows"] < row["record_count"]
     assert row["mse"] > 0 and row["baseline_mse"] > 0
+
+
+def test_incidents_of_crowded_places_match_comparing_all_requests(spark):
+    # Requests made up for the test, most of them in a few cells and with several positions in each.
+    rng = random.Random(3)
+    rows = [
+        (key % 290, rng.choice("AAB"), float(rng.randint(-9000, 9000)), float(rng.randint(-900, 900)), rng.randint(0, 2000000))
+        for key in range(300)
+    ]
+    rows += [(400 + key, "C", float(rng.randint(0, 2500)), 0.0, rng.randint(0, 259200)) for key in range(60)]
+    parent = {r[0]: r[0] for r in rows}
+
+    def root(key):
+        while parent[key] != key:
+            key = parent[key]
+        return key
+
+    for a, b in itertools.combinations(rows, 2):
+        if a[1] == b[1] and (a[2] - b[2]) ** 2 + (a[3] - b[3]) ** 2 <= 1e6 and abs(a[4] - b[4]) <= 86400:
+            low, high = sorted((root(a[0]), root(b[0])))
+            parent[high] = low
+    want = {key: root(key) for key in parent}
+    requests = spark.createDataFrame(rows, "unique_key long, complaint_type string, x_coord double, y_coord double, t long")
+    requests = requests.withColumn("created_ts", F.expr("timestamp_ntz '2015-03-01 00:00:00' + make_dt_interval(0, 0, 0, t)"))
+    got = incidents.incident_groups(requests.drop("t")).collect()
+    assert {r.unique_key: r.incident_key for r in got} == want and len(got) == len(want)
+
+
+def test_cells_are_copied_to_few_blocks(spark):
+    cells = spark.range(4096).selectExpr("'A' complaint_type", "id % 16 cx", "id div 16 % 16 cy", "id div 256 day")
+    pairs = incidents.neighbouring_cells(cells)
+    steps = [(x, y, d) for x in range(-2, 3) for y in range(-2, 3) for d in (0, 1) if d or (x, y) > (0, 0)]
+    assert pairs.count() == sum((16 - abs(x)) * (16 - abs(y)) * (16 - d) for x, y, d in steps)
