@@ -48,6 +48,8 @@ SPLITS = 5
 _BAND = math.log(1.005)
 #: Hashes computed at once for long texts.
 _BLOCK = 1 << 16
+#: About how many shingles of a group are looked through together for shared ones.
+GROUP_BLOCK = 1 << 18
 
 
 def labelled_shingles(text: str | None) -> np.ndarray:
@@ -262,21 +264,67 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def shared_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row for each text and each of its shingles that another text of the group holds, too.
+
+    ``batches`` has group, block, doc_id and shingles, with the rows of a block next to
+    each other. A shingle is told of when a second text has it, so only the different
+    shingles of one block are kept in memory. Returns group, part (the shingle) and doc_id.
+    """
+    last, seen = None, None
+    for batch in batches:
+        for key, block in batch.groupby(["group", "block"], sort=False):
+            held = pd.DataFrame(
+                {
+                    "part": np.concatenate(block["shingles"].to_list()),
+                    "doc_id": np.repeat(block["doc_id"].to_numpy(), block["shingles"].map(len)),
+                    "told": False,
+                }
+            )
+            if key == last:
+                held = pd.concat([seen, held], ignore_index=True)
+            shared = held.duplicated("part", keep=False)
+            yield held.loc[shared & ~held["told"], ["part", "doc_id"]].assign(group=key[0])
+            held["told"] |= shared
+            last, seen = key, held.drop_duplicates("part")
+
+
 def _parts(led: DataFrame) -> DataFrame:
     """The buckets that groups are split into.
 
     A text takes those of its shingles that the fewest texts of its group hold, so
-    that texts meet over what sets them apart from the others.
+    that texts meet over what sets them apart from the others. Most shingles are held by
+    one text alone and can't bring it together with another. So texts travel with
+    their shingles in one row, or in one for each block of a large group, and only shared
+    shingles become rows of their own.
     """
     row = [F.xxhash64("group", "part").alias("base"), "part", "doc_id"]
     parts = (F.col("taken") + 1).alias("parts")
-    held = led.select("group", "doc_id", "taken", "class", F.explode("outside").alias("part"))
+    led = led.withColumn("group", F.col("group").cast("long"))
+    blocks = led.groupBy("group").agg(F.ceil(F.sum(F.size("outside")) / GROUP_BLOCK).alias("blocks"))
+    texts = led.filter("taken > 0").join(blocks, "group")
+    in_blocks = texts.select(
+        "group",
+        "doc_id",
+        "outside",
+        "blocks",
+        F.explode(F.expr("array_distinct(transform(outside, x -> pmod(x, blocks)))")).alias("block"),
+    ).select("group", "block", "doc_id", F.expr("filter(outside, x -> pmod(x, blocks) = block)").alias("shingles"))
+    held = (
+        in_blocks.repartition("group", "block")
+        .sortWithinPartitions("group", "block")
+        .mapInPandas(shared_shingles, "group long, part long, doc_id long")
+    )
+    held = stored(held, "shingles")
     holders = held.groupBy("group", "part").agg(F.count("*").alias("holders"))
-    rarest = Window.partitionBy("group", "doc_id").orderBy("holders", "part")
+    of_text = Window.partitionBy("group", "doc_id")
+    # A text's own shingles are its rarest and come first.
+    alone = F.col("size") - F.count("*").over(of_text)
     rare = (
         held.join(holders, ["group", "part"])
-        .withColumn("place", F.row_number().over(rarest))
-        .filter("place <= taken AND holders > 1")
+        .join(texts.select("group", "doc_id", F.size("outside").alias("size"), "taken", "class"), ["group", "doc_id"])
+        .withColumn("place", alone + F.row_number().over(of_text.orderBy("holders", "part")))
+        .filter("place <= taken")
     )
     of_length = led.withColumn("part", F.explode("bands"))
     return rare.select(*row, F.lit(True).alias("own"), parts, "class").union(

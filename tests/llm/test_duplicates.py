@@ -5,8 +5,10 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from requestlens.llm import near
 from requestlens.llm.exact import exact_duplicates, without_exact_duplicates
 from requestlens.llm.near import (
     alignment_similarity,
@@ -166,6 +168,37 @@ def test_similar_texts_share_a_part_of_their_bucket():
     assert similar > 1000
 
 
+def test_only_shared_shingles_become_rows():
+    """Texts of a block in several batches; shingles of one text, or of two groups, are not shared."""
+    names = ["group", "block", "doc_id", "shingles"]
+    batches = [
+        pd.DataFrame([(1, 0, 10, [4, 5, 6]), (1, 0, 11, [6, 7])], columns=names),
+        pd.DataFrame([(1, 0, 12, [4, 6, 8]), (2, 0, 10, [8, 9]), (2, 0, 13, [7, 9])], columns=names),
+        pd.DataFrame([(2, 0, 14, [9]), (2, 1, 14, [3])], columns=names),
+    ]
+    found = pd.concat(near.shared_shingles(iter(batches)))
+    assert sorted(zip(found["group"], found["part"], found["doc_id"])) == [
+        (1, 4, 10), (1, 4, 12), (1, 6, 10), (1, 6, 11), (1, 6, 12), (2, 9, 10), (2, 9, 13), (2, 9, 14),
+    ]
+
+
+@pytest.mark.parametrize("block", [3, 1 << 18])
+def test_texts_of_a_group_take_the_shingles_that_fewest_hold(spark, monkeypatch, block):
+    monkeypatch.setattr(near, "GROUP_BLOCK", block)
+    schema = "group string, doc_id long, outside array<long>, taken long, bands array<long>, band long, class long"
+    led = [
+        ("5", 1, [-20, 21, 22, 23], 3, [], 7, 1),
+        ("5", 2, [-20, 21, 22, 24], 3, [], 7, 2),
+        ("5", 3, [-20, 21, 25], 3, [6, 7], 7, 3),
+        ("6", 1, [22, 26], 2, [], 7, 1),
+    ]
+    parts = near._parts(spark.createDataFrame(led, schema)).collect()
+    assert sorted((r["part"], r["doc_id"], r["own"]) for r in parts) == [
+        (-20, 1, True), (-20, 2, True), (-20, 3, True), (6, 3, False), (7, 3, True),
+        (21, 3, True), (22, 1, True), (22, 2, True),
+    ]
+
+
 def test_classes_equal_those_of_all_pairs(spark):
     # Texts made up for the test: short ones, and variants of one text on both sides of the limit.
     rng, rows = random.Random(11), []
