@@ -73,7 +73,12 @@ FROM rsp WHERE x_coord IS NOT NULL AND y_coord IS NOT NULL"""
 
 
 class ResponseModelData:
-    """Encoded examples with their split, persisted once for every fit that uses them."""
+    """Encoded examples with their split, persisted once for every fit that uses them.
+
+    At each level of its trees, a forest fills one table of statistics per partition, with all
+    bins of all nodes, and adds these tables up. So the examples are kept in no more
+    partitions than there are cores: more would shuffle more tables and train no faster.
+    """
 
     def __init__(self, features: DataFrame):
         rows = features.persist(StorageLevel.MEMORY_AND_DISK)
@@ -87,7 +92,8 @@ class ResponseModelData:
             "features",
             ml.keyed_split().alias("split"),
         )
-        self.examples = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        cores = features.sparkSession.sparkContext.defaultParallelism
+        self.examples = encoded.coalesce(cores).persist(StorageLevel.MEMORY_AND_DISK)
         self.train = self.examples.filter(F.col("split") == "train")
         self.test = self.examples.filter(F.col("split") == "test")
         counts = {r["split"]: r["count"] for r in self.examples.groupBy("split").count().collect()}

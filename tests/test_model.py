@@ -16,6 +16,18 @@ def data(spark, sf01):
     d.release()
 
 
+def test_examples_have_no_more_partitions_than_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    schema = "unique_key long, response_seconds long, x_coord double, y_coord double, " + ", ".join(
+        f"{c} string" for c in ml.CATEGORICAL
+    )
+    rows = [(i, 60 * i, float(i), 1.0, *["abc"[i % 3]] * 6) for i in range(200)]
+    made = prediction.ResponseModelData(spark.createDataFrame(rows, schema).repartition(4 * cores))
+    assert made.examples.rdd.getNumPartitions() <= cores
+    assert sorted((r["unique_key"], r["label"]) for r in made.examples.collect()) == [(r[0], r[1]) for r in rows]
+    made.release()
+
+
 def test_indexes_are_contiguous(data):
     per = data.index_map.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"), F.max("category_index").alias("hi"), F.min("category_index").alias("lo")
