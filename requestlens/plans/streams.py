@@ -84,7 +84,7 @@ t AS (SELECT p.borough, incident_address, unique_key, complaint_type, {duck_read
 m AS (SELECT *, c < LAG(c) OVER (PARTITION BY borough, incident_address ORDER BY c) + INTERVAL 24 HOUR AS goes_on
       FROM t WHERE c IS NOT NULL),
 n AS (SELECT *, SUM(CASE WHEN goes_on THEN 0 ELSE 1 END)
-             OVER (PARTITION BY borough, incident_address ORDER BY c ROWS UNBOUNDED PRECEDING) AS burst FROM m)
+             OVER (PARTITION BY borough, incident_address ORDER BY c RANGE UNBOUNDED PRECEDING) AS burst FROM m)
 SELECT borough, incident_address, MIN(c)::TIMESTAMPTZ AS from_ts, MAX(c)::TIMESTAMPTZ AS to_ts,
        COUNT(DISTINCT unique_key)::BIGINT AS request_count, COUNT(DISTINCT complaint_type)::BIGINT AS complaint_types
 FROM n GROUP BY borough, incident_address, burst"""
