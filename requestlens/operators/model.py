@@ -107,7 +107,11 @@ def forest(
     seed: int = SEED,
     min_leaf: int = MIN_LEAF_ROWS,
 ):
-    """A seeded regression forest with variance impurity on the ``features`` vector."""
+    """A seeded regression forest with variance impurity on the ``features`` vector.
+
+    Training keeps the node that each row has reached in each tree. Otherwise every level
+    would lead all rows down from the roots again, at a cost that grows with the depth.
+    """
     return RandomForestRegressor(
         minInstancesPerNode=min_leaf,
         featuresCol="features",
@@ -119,6 +123,7 @@ def forest(
         impurity="variance",
         featureSubsetStrategy="auto",
         seed=seed,
+        cacheNodeIds=True,
     )
 
 

@@ -28,6 +28,22 @@ def test_examples_have_no_more_partitions_than_cores(spark):
     made.release()
 
 
+def test_forest_keeps_reached_nodes_and_grows_the_same_trees(spark):
+    schema = "unique_key long, response_seconds long, x_coord double, y_coord double, " + ", ".join(
+        f"{c} string" for c in ml.CATEGORICAL
+    )
+    rows = [(i, i * i % 997 + 500 * (i % 5), float(i % 89), float(i % 31), *["abcde"[i % 5]] * 6) for i in range(2000)]
+    made = prediction.ResponseModelData(spark.createDataFrame(rows, schema))
+    keeping = ml.forest(3, 6, made.max_bins, min_leaf=20)
+    assert keeping.getCacheNodeIds()
+    walking = keeping.copy({keeping.cacheNodeIds: False})
+    kept, walked = (
+        [tree.toDebugString.split("\n", 1)[1] for tree in forest.fit(made.train).trees] for forest in (keeping, walking)
+    )
+    assert kept == walked and all("If" in tree for tree in kept)
+    made.release()
+
+
 def test_indexes_are_contiguous(data):
     per = data.index_map.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"), F.max("category_index").alias("hi"), F.min("category_index").alias("lo")
