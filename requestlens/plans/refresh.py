@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,8 @@ REPORTS = {
     "agency_response_times": response_times,
     "agency_name_workload": name_workload,
 }
+#: What the reports use of a request.
+REPORT_COLUMNS = ["incident_zip", "created_date", "closed_date", "agency", "agency_name", "complaint_type"]
 
 
 class ExportStore:
@@ -95,11 +98,15 @@ def refresh_reports(requests: DataFrame, lines: DataFrame, postal: DataFrame, ou
     The reports cover ``requests`` and every file taken in so far. Each is written
     to a new folder ``output/reports/<name>/<run>``. Returns one row per report:
     report, group_rows and request_total.
+
+    The tables are read once. Meanwhile the executors keep the columns that the
+    reports use on disk, so their memory doesn't limit the number of requests.
     """
     spark = requests.sparkSession
     store = ExportStore(spark, f"{output}/exports")
     store.take_in(lines)
-    everything = requests.unionByName(store.requests().drop("file_name", "line_no"), allowMissingColumns=True)
+    everything = requests.select(REPORT_COLUMNS).union(store.requests().select(REPORT_COLUMNS))
+    everything.persist(StorageLevel.DISK_ONLY)
     run = uuid.uuid4().hex
     totals = None
     for name, report in REPORTS.items():
@@ -113,6 +120,7 @@ def refresh_reports(requests: DataFrame, lines: DataFrame, postal: DataFrame, ou
             F.coalesce(F.sum("request_count"), F.lit(0)).alias("request_total"),
         )
         totals = total if totals is None else totals.union(total)
+    everything.unpersist()
     return totals.select("report", "group_rows", "request_total")
 
 

@@ -85,6 +85,29 @@ def test_refresh_does_not_depend_on_how_files_arrive(spark, sf001, tmp_path):
     assert ("agency_response_times", *want) in second
 
 
+def test_refresh_reads_each_request_once(spark, sf001, tmp_path):
+    # Requests made up for the test: missing texts, a repeated key and one row given twice.
+    date = "03/01/2015 10:00:00 AM"
+    rows = [(1, date, None, "A", "a", "x", "10001"), (1, date, "03/02/2015 10:00:00 AM", "A", None, None, "10001"),
+            (2, None, "", "B", "b", "x", None), (3, date, "", "B", "b", "x", "10001"), (3, date, "", "B", "b", "x", "10001")]
+    names = ["unique_key", "created_date", "closed_date", "agency", "agency_name", "complaint_type", "incident_zip"]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    requests = spark.createDataFrame(rows, ", ".join(f"{c} {'long' if c == 'unique_key' else 'string'}" for c in names))
+    requests = requests.withColumn("created_date", F.udf(counted, "string")("created_date"))
+    lines = tables.export_lines(spark, sf001).limit(0)
+    got = refresh.refresh_reports(requests, lines, tables.postal_areas(spark, sf001), str(tmp_path))
+    assert spark_rows(got) == [
+        ("agency_name_workload", 1, 1), ("agency_response_times", 1, 1), ("calendar_request_counts", 3, 4),
+        ("hourly_request_counts", 2, 4),
+    ]
+    assert read.value == len(rows)
+
+
 def test_forest_from_export_files(spark, sf01):
     row = prediction.export_files_forest(spark, sf01).first()
     assert row["record_count"] == ingest.ingest_export_files(spark, sf01).count()
