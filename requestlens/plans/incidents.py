recover_request_boroughs: combine requests and pairs before sorting

Symptom: Tasks spilled to disk while they looked for the least borough of each place and the nearest place.
Evidence: Spark sorts all rows for a minimum of texts or structs; on forty copies of the sf0.1 requests (271 MB, local[4], 1 GB heap, memory fraction 0.15) the event log shows 29 MB spilled to disk, 11 MB of it while finding the boroughs of places.
Fix: Requests of one place and borough become one row in a hash table, and the least distance is a plain number per borough, so only a few rows a place are left to sort.
Effect: at 1 GB of input CPU 955 -> 1002 s, shuffle 3.08 -> 3.18 GB, spill 0.93 -> 0.00 GB, read 0.80 -> 1.16 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 1091 -> 673 MB; at 6 GB of input CPU 7384 -> 3572 s, shuffle 10.22 -> 11.58 GB, spill 45.68 -> 0.00 GB, read 4.34 -> 6.74 GB, longest task 218 -> 50 s, peak JVM execution memory of a task 2517 -> 872 MB; with hot keys, at 1 GB of input CPU 1019 -> 829 s, shuffle 2.61 -> 2.72 GB, spill 0.73 -> 0.00 GB, read 0.73 -> 1.02 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 1023 -> 707 MB.

@@ -182,7 +182,8 @@ def nearest_positions(lost: DataFrame, known: DataFrame) -> DataFrame:
     """For each position of ``lost`` (x, y) the nearest of ``known`` (x, y, borough).
 
     Returns x, y, borough and squared_distance; of equally near positions the
-    least borough wins. Positions in both tables must be distinct.
+    least borough wins, also if one position has several. Positions of ``lost`` must
+    be distinct.
 
     The search runs on whole cells, from coarse to fine. Of the cells that hold
     known positions, those stay that may hold the nearest one of some position
@@ -220,8 +221,11 @@ def nearest_positions(lost: DataFrame, known: DataFrame) -> DataFrame:
         lost.select("x", "y", *_cells(lost, FINEST_CELL, "l"))
         .join(candidates, ["lx", "ly"])
         .join(there, ["kx", "ky"])
+        # A least number is found without sorting the pairs; that leaves a row for each borough to compare.
+        .groupBy("x", "y", "borough")
+        .agg(F.min(_squared_distance("x", "y", "nx", "ny")).alias("d"))
         .groupBy("x", "y")
-        .agg(F.min(F.struct(_squared_distance("x", "y", "nx", "ny").alias("d"), "borough")).alias("nearest"))
+        .agg(F.min(F.struct("d", "borough")).alias("nearest"))
         .select("x", "y", "nearest.borough", F.col("nearest.d").alias("squared_distance"))
     )
 
@@ -235,7 +239,7 @@ def recover_request_boroughs(spark: SparkSession, tables_dir: str) -> DataFrame:
     located = geography.with_lookup_borough(usable, tables.postal_areas(spark, tables_dir))
     position = [F.col("x_coord").alias("x"), F.col("y_coord").alias("y")]
     lost = located.filter("borough IS NULL").drop("borough")
-    known = located.filter("borough IS NOT NULL").groupBy(*position).agg(F.min("borough").alias("borough"))
+    known = located.filter("borough IS NOT NULL").select(*position, "borough").distinct()
     nearest = nearest_positions(
         stored(lost.select(*position).distinct(), "lost_positions"), stored(known, "known_positions")
     )

@@ -52,6 +52,19 @@ def test_nearest_position_is_exact_from_any_distance(spark):
     assert spark_rows(got) == sorted(want)
 
 
+def test_nearest_position_is_found_without_sorting_all_pairs(spark):
+    # Made-up positions: one in two boroughs, and two equally near ones.
+    known = [(0.0, 0.0, "B"), (0.0, 0.0, "A"), (9.0, 0.0, "C"), (11.0, 0.0, "B"), (11.0, 0.0, "D")]
+    got = incidents.nearest_positions(
+        spark.createDataFrame([(1.0, 0.0), (10.0, 0.0)], "x double, y double"),
+        spark.createDataFrame(known, "x double, y double, borough string"),
+    )
+    assert spark_rows(got) == [(1.0, 0.0, "A", 1.0), (10.0, 0.0, "B", 1.0)]
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    # The lowest aggregate is the one that takes the pairs.
+    assert "HashAggregate(" in [line for line in plan.splitlines() if "Aggregate(" in line][-1]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_forecast_covers_all_days_and_beats_the_naive_one(spark, folder):
     rows = demand.request_volume_forecast(spark, os.path.join(data_root(), folder)).collect()
